@@ -43,3 +43,10 @@ def validated_load(spark: SparkSession, path: str, schema: T.StructType,
     declared = {f.name: f for f in schema.fields}
     fields = [declared.get(c, T.StructField(c, T.StringType())) for c in header]
     return read_csv(spark, path, T.StructType(fields))
+
+
+def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
+                     order: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as CSV at ``path`` (sorted by ``order``) and read it back typed."""
+    write_csv(df.orderBy(*order) if order else df, path)
+    return read_csv(spark, path, df.schema)

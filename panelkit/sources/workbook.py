@@ -103,11 +103,12 @@ def melt_month_grid(rows: DataFrame, header_row: int = 11, year_header: str = "Y
 
 
 def positional_extract(rows: DataFrame, key_pos: int, value_pos: int, lo: int, hi: int,
-                       key_name: str = "year", value_name: str = "value") -> DataFrame:
+                       key_name: str = "year", value_name: str = "value",
+                       keep: tuple[str, ...] = ("book", "sheet")) -> DataFrame:
     """Rows whose zero-based cell ``key_pos`` is a number in [lo, hi] and cell
-    ``value_pos`` is a number: (book, sheet, key as int, value)."""
+    ``value_pos`` is a number: keep columns, key as an integer, value."""
     key = decimal_number(F.try_element_at("cells", F.lit(key_pos + 1)))
     value = decimal_number(F.try_element_at("cells", F.lit(value_pos + 1)))
-    return (rows.select("book", "sheet", key.alias("_k"), value.alias(value_name))
+    return (rows.select(*keep, key.alias("_k"), value.alias(value_name))
             .filter(F.col("_k").between(lo, hi) & F.col(value_name).isNotNull())
-            .select("book", "sheet", F.col("_k").cast("int").alias(key_name), value_name))
+            .select(*keep, F.col("_k").cast("int").alias(key_name), value_name))
