@@ -256,3 +256,6 @@ SELECT CAST(l.pos - 1 AS INT) AS position, h.header AS raw_header, l.label,
        l.label IN (SELECT division FROM geo_states) AS is_division,
        (SELECT count(*) FROM hpi_labels l2 WHERE l2.label = l.label) > 1 AS repeated
 FROM hpi_labels l JOIN hpi_head h ON h.pos = l.pos"""
+
+# The chain of common table expressions ending in ``base_panel``.
+BASE_PANEL_CTES = _BASE_PANEL
