@@ -25,9 +25,13 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def local_session(cores: str | int = "*", shuffle_partitions: int = 8,
-                  app_name: str = "panelkit") -> SparkSession:
-    """A local session with the library defaults, for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+                  app_name: str = "panelkit", driver_memory: str = "12g") -> SparkSession:
+    """A local session with the library defaults, for development and tests.
+
+    In local mode the driver JVM runs every task, so its heap is the memory knob.
+    """
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", driver_memory))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
