@@ -324,3 +324,76 @@ def lagged_target_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lagged_target_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions_df(*_lagged_design(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_FEATURES)
+
+_PREPROCESS = f"""
+pre_complete AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY division, date) AS _rn
+                 FROM enrich_panel)
+  WHERE _rn = 1 AND {_COMPLETE}),
+preprocess_panel AS (
+  SELECT division, date, zhvi, {', '.join(NUMERIC_FEATURES)},
+         CAST((year(date) - year(o.origin)) * 12 + month(date) - month(o.origin) AS INT)
+           AS time_index,
+         CAST(month(date) AS VARCHAR) AS month
+  FROM pre_complete, (SELECT min(date) AS origin FROM pre_complete) o),
+split_dates AS (SELECT date, CAST(row_number() OVER (ORDER BY date) - 1 AS INT) AS position
+                FROM (SELECT DISTINCT date FROM preprocess_panel)),
+split_cut AS (SELECT date AS cutoff FROM split_dates
+              WHERE position = (SELECT CAST(floor(count(*) * {SPLIT_RATIO}) AS INT)
+                                FROM split_dates)),
+time_split_sides AS (
+  SELECT p.division, p.date, CASE WHEN p.date < c.cutoff THEN 'train' ELSE 'test' END AS side,
+         c.cutoff
+  FROM preprocess_panel p, split_cut c),
+categories AS (
+  SELECT 'division' AS kind, division AS v FROM preprocess_panel
+  WHERE division <> (SELECT min(division) FROM preprocess_panel)
+  UNION SELECT 'month', month FROM preprocess_panel
+  WHERE month <> (SELECT min(month) FROM preprocess_panel)),
+one_hot_features AS (
+  SELECT p.division, p.date, c.kind || '_' || c.v AS feature,
+         CAST(CASE WHEN c.kind = 'division' THEN p.division = c.v ELSE p.month = c.v END AS INT)
+           AS value
+  FROM preprocess_panel p, categories c),
+design_matrix_columns AS (
+  SELECT * FROM (VALUES {', '.join(f"({i}, '{n}')" for i, n in
+                                   enumerate(NUMERIC_FEATURES + ['time_index'], start=1))})
+         t(position, feature)
+  UNION ALL
+  SELECT CAST(9 + row_number() OVER (ORDER BY CASE kind WHEN 'division' THEN 0 ELSE 1 END, v)
+              AS INT), kind || '_' || v
+  FROM categories),
+design_long AS (
+  {' UNION ALL '.join(f"SELECT division, date, zhvi, '{c}' AS feature, CAST({c} AS DOUBLE) AS x "
+                      "FROM preprocess_panel" for c in NUMERIC_FEATURES + ['time_index'])}
+  UNION ALL
+  SELECT o.division, o.date, p.zhvi, o.feature, CAST(o.value AS DOUBLE)
+  FROM one_hot_features o JOIN preprocess_panel p USING (division, date)),
+scaler_statistics AS (
+  SELECT d.feature, avg(d.x) AS mean, stddev_pop(d.x) AS std,
+         CASE WHEN stddev_pop(d.x) = 0 THEN 1.0 ELSE stddev_pop(d.x) END AS divisor
+  FROM design_long d JOIN time_split_sides s USING (division, date)
+  WHERE s.side = 'train' AND d.zhvi IS NOT NULL
+  GROUP BY d.feature),
+scaled_features AS (
+  SELECT d.division, d.date, d.feature, s.side, (d.x - c.mean) / c.divisor AS value
+  FROM design_long d JOIN time_split_sides s USING (division, date)
+  JOIN scaler_statistics c USING (feature)
+  WHERE d.zhvi IS NOT NULL)"""
+
+MODEL_INPUT_CTES = f"{enrich.ENRICH_PANEL_CTES}, {_PREPROCESS}"
+
+PREPROCESS_PANEL_SQL = f"WITH {MODEL_INPUT_CTES} SELECT * FROM preprocess_panel"
+PANEL_PERIOD_DOMAIN_SQL = f"""WITH {MODEL_INPUT_CTES}
+SELECT s.position, s.date, count(*) AS divisions
+FROM split_dates s JOIN preprocess_panel p USING (date) GROUP BY s.position, s.date"""
+TIME_SPLIT_SIDES_SQL = f"WITH {MODEL_INPUT_CTES} SELECT * FROM time_split_sides"
+ONE_HOT_FEATURES_SQL = f"WITH {MODEL_INPUT_CTES} SELECT * FROM one_hot_features"
+DESIGN_MATRIX_COLUMNS_SQL = f"WITH {MODEL_INPUT_CTES} SELECT * FROM design_matrix_columns"
+SCALER_STATISTICS_SQL = f"WITH {MODEL_INPUT_CTES} SELECT * FROM scaler_statistics"
+SCALED_FEATURES_SQL = f"WITH {MODEL_INPUT_CTES} SELECT * FROM scaled_features"
