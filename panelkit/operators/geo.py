@@ -1,7 +1,9 @@
 """Geography lookups against the state dimension ``(fips, abbr, state_name, division)``.
 
-The dimension has one row per state; it is broadcast after a count confirms it
-is small, so each lookup is a map-side hash join with no shuffle of the facts.
+The dimension has one row per state. The planner's size estimate for it comes
+from its file size, so each lookup plans as a broadcast hash join with no
+shuffle of the facts; adaptive execution re-checks the size at run time and
+falls back to a shuffle join if the dimension ever grows past the threshold.
 """
 
 from __future__ import annotations
@@ -9,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.session import small_side
 
 NATIONAL_LABEL = "USA"
 
@@ -25,9 +26,8 @@ def attach_division(df: DataFrame, geo: DataFrame, key: str, geo_key: str,
 
     Null or unknown keys get a null division; no row is dropped.
     """
-    dim = small_side(geo.select(F.col(geo_key).alias("_geo_key"),
-                                F.col("division").alias(division_name))
-                     .dropDuplicates(["_geo_key"]))
+    dim = (geo.select(F.col(geo_key).alias("_geo_key"), F.col("division").alias(division_name))
+           .dropDuplicates(["_geo_key"]))
     return (df.join(dim, df[key] == dim["_geo_key"], "left").drop("_geo_key"))
 
 
@@ -37,7 +37,7 @@ def unmapped_values(df: DataFrame, key: str, geo: DataFrame, geo_key: str,
 
     Null is a value of its own.
     """
-    dim = small_side(geo.select(F.col(geo_key).alias("_geo_key")).distinct())
+    dim = geo.select(F.col(geo_key).alias("_geo_key")).distinct()
     missing = df.select(F.col(key).alias("value")).join(
         dim, F.col("value") == dim["_geo_key"], "left_anti")
     return (missing.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))

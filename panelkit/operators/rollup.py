@@ -40,12 +40,3 @@ def group_sum(df: DataFrame, keys: list[str], value: str, alias: str | None = No
     """Total of ``value`` per key."""
     return df.groupBy(*keys).agg(F.sum(value).alias(alias or value))
 
-
-def wide_group_means(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Mean of every listed column per key, as one wide row per key.
-
-    Used before unpivoting a wide table: averaging all month columns in one
-    aggregate shuffles one row per key and partition instead of one row per
-    region and month.
-    """
-    return df.groupBy(key).agg(*[F.avg(F.col(f"`{c}`")).alias(c) for c in columns])

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.session import small_side
-
 
 def _moments(y: str, x: str, p: str) -> list[Column]:
     yc, xc = F.col(y), F.col(x)
@@ -88,7 +86,8 @@ def confidence_band(points: DataFrame, z: float = 1.96) -> DataFrame:
     ``points`` holds (fit, x_name, division, date, x, y). For each (fit, x_name):
     y_hat = intercept + slope x and half = z s sqrt(1/n + (x - xbar)^2 / Sxx), with
     s^2 the residual sum of squares over n - 2. Two aggregate passes: the line,
-    then the residuals; both results have one row per fit and are broadcast back.
+    then the residuals. Both have one row per (fit, x_name); the planner broadcasts
+    them back when small and shuffles otherwise.
     """
     keys = ["fit", "x_name"]
     used = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -97,14 +96,14 @@ def confidence_band(points: DataFrame, z: float = 1.96) -> DataFrame:
     stats = stats.select(*keys, line["n"].alias("_n"), line["slope"].alias("_slope"),
                          line["intercept"].alias("_icpt"), F.col("b_ax").alias("_xbar"),
                          F.col("b_sxx").alias("_sxx"))
-    fitted = (used.join(small_side(stats), keys)
+    fitted = (used.join(stats, keys)
               .withColumn("y_hat", F.col("_icpt") + F.col("_slope") * F.col("x")))
     resid = fitted.groupBy(*keys).agg(
         F.sum((F.col("y") - F.col("y_hat")) ** 2).alias("_sse"))
     s = F.sqrt(F.try_divide(F.col("_sse"), F.col("_n") - 2))
     half = F.when(F.col("_n") >= 3, z * s * F.sqrt(
         1.0 / F.col("_n") + F.try_divide((F.col("x") - F.col("_xbar")) ** 2, F.col("_sxx"))))
-    return (fitted.join(small_side(resid), keys)
+    return (fitted.join(resid, keys)
             .withColumn("_half", half)
             .select("fit", "x_name", "division", "date", "x", "y_hat",
                     (F.col("y_hat") - F.col("_half")).alias("lower"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.geo import attach_division
 from panelkit.operators.rollup import weighted_mean
-from panelkit.session import run_dir, small_side
+from panelkit.session import run_dir
 from panelkit.sources.payloads import payload_records as _payload_records, typed_state_records
 from panelkit.sources.sinks import write_and_reload
 from panelkit.sources.survey import MEASURE_FIELDS, member_catalogue, place_records
@@ -46,7 +46,7 @@ def permits_state_year_df(rows: DataFrame, geo: DataFrame, lo: int = FIRST_YEAR,
     none does. Cell 1 is the year and cell 3 the units; identical rows count once.
     """
     book = rows.filter(F.col("book") == PERMITS_BOOK)
-    states = small_side(geo.select(F.col("abbr").alias("sheet"), "division"))
+    states = geo.select(F.col("abbr").alias("sheet"), "division")
     counted = book.join(states, "sheet")
     if counted.select("sheet").limit(1).count() == 0:
         raise ValueError(f"no sheet of {PERMITS_BOOK} names a state")

@@ -21,11 +21,10 @@ from pyspark.sql import types as T
 
 from panelkit.operators.geo import NATIONAL_LABEL, attach_division
 from panelkit.operators.panel import rows_by_key_count
-from panelkit.operators.rollup import wide_group_means
-from panelkit.session import run_dir, small_side
+from panelkit.session import run_dir
 from panelkit.sources.sinks import write_csv, read_csv
 from panelkit.sources.tables import read_home_values, read_table
-from panelkit.sources.wide import canonical_headers, melt_months, month_columns, normalize_headers
+from panelkit.sources.wide import canonical_headers, melt_months, normalize_headers
 from panelkit.sources.workbook import (book_sheet, hpi_series_labels as _series_labels,
                                        melt_month_grid, melt_series_sheet)
 
@@ -57,18 +56,19 @@ def metro_rows(home_values: DataFrame, geo: DataFrame) -> DataFrame:
 def division_home_values_df(home_values: DataFrame, geo: DataFrame) -> DataFrame:
     """(division, date, zhvi): mean of the non-null metro values per division and month.
 
-    Metros are averaged per division across all month columns in one aggregate
-    before the unpivot, so only one wide row per division and partition is
-    shuffled. The national series is carried as division 'USA', nulls kept.
+    Metro rows and the national row (as division 'USA') are unpivoted together
+    and averaged in one aggregate; its map-side partial step leaves one row per
+    division, month and partition to shuffle, however many metros a state has.
+    A month where every metro is empty keeps its row with a null mean.
     """
     hv = normalize_headers(home_values)
-    months = [c for c, _ in month_columns(hv)]
     metros = metro_rows(home_values, geo).filter(F.col("division").isNotNull())
-    means = wide_group_means(metros, "division", months)
-    divisions = melt_months(means, ["division"], "zhvi")
     national = (hv.filter(F.col("region_name") == NATIONAL_REGION)
                 .withColumn("division", F.lit(NATIONAL_LABEL)))
-    return divisions.unionByName(melt_months(national, ["division"], "zhvi"))
+    rows = metros.select(hv.columns + ["division"]).unionByName(
+        national.select(hv.columns + ["division"]))
+    return (melt_months(rows, ["division"], "zhvi")
+            .groupBy("division", "date").agg(F.avg("zhvi").alias("zhvi")))
 
 
 def hpi_division_monthly_df(rows: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def base_panel_df(home_values: DataFrame, geo: DataFrame, rows: DataFrame) -> Da
     hpi = hpi_division_monthly_df(rows)
     rate = unemployment_monthly_df(rows)
     return (zhvi.join(hpi, ["date", "division"], "inner")
-            .join(small_side(rate), "date", "left")
+            .join(rate, "date", "left")
             .select("division", "date", "zhvi", "hpi", "unemployment_rate"))
 
 
@@ -129,7 +129,7 @@ def hpi_series_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     _, geo, rows = load_clean_sources(spark, source_dir)
     labels = _series_labels(book_sheet(rows, HPI_BOOK), header_row=3)
     counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-    names = small_side(geo.select(F.col("division").alias("_d")).distinct())
+    names = geo.select(F.col("division").alias("_d")).distinct()
     return (labels.join(counts, "label", "left")
             .join(names, F.col("label") == F.col("_d"), "left")
             .select(F.col("pos").cast("int").alias("position"),

@@ -59,7 +59,8 @@ def preprocess_df(panel: DataFrame) -> DataFrame:
     counter from the earliest remaining date, and the month as text."""
     ordered = panel.withColumn("_row", F.monotonically_increasing_id())
     deduped = dedupe_keep_first(ordered, ["division", "date"], ["_row"]).drop("_row")
-    complete = deduped.dropna(subset=NUMERIC_FEATURES)
+    # Materialised once: the origin, vocabularies, cut-off and scaler all read it.
+    complete = checkpointed(deduped.dropna(subset=NUMERIC_FEATURES))
     origin = earliest(complete)
     if origin is None:
         raise ValueError("no panel row has all eight measures")
@@ -129,7 +130,7 @@ def build_design(pre: DataFrame, rows: DataFrame | None = None, ratio: float = S
 
 
 def design_for_panel(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Design]:
-    pre = checkpointed(preprocess_df(enrich.enrich_panel_df(spark, source_dir)))
+    pre = preprocess_df(enrich.enrich_panel_df(spark, source_dir))
     return pre, build_design(pre)
 
 
@@ -159,20 +160,20 @@ def panel_period_domain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def time_split_sides(spark: SparkSession, source_dir: str) -> DataFrame:
-    pre = checkpointed(preprocess_panel(spark, source_dir))
+    pre = preprocess_panel(spark, source_dir)
     split = chronological_cutoff(pre, SPLIT_RATIO)
     return tag_side(pre, split).select("division", "date", "side",
                                        F.lit(split.cutoff).alias("cutoff"))
 
 
 def one_hot_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    pre = checkpointed(preprocess_panel(spark, source_dir))
+    pre = preprocess_panel(spark, source_dir)
     _, div, mon = feature_list(pre)
     return long_form(pre, ["division", "date"], {i.name: i.expr() for i in div + mon}, "int")
 
 
 def design_matrix_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    names, _, _ = feature_list(checkpointed(preprocess_panel(spark, source_dir)))
+    names, _, _ = feature_list(preprocess_panel(spark, source_dir))
     schema = T.StructType([T.StructField("position", T.IntegerType()),
                            T.StructField("feature", T.StringType())])
     return spark.createDataFrame(list(enumerate(names, start=1)), schema)
@@ -297,8 +298,7 @@ def train_and_report(spark: SparkSession, source_dir: str, output_dir: str | Non
         panel_path = f"{out}/model_ready_panel"
         enrich.enrich_panel(spark, source_dir, panel_path)
     panel = validated_load(spark, panel_path, enrich.PANEL_SCHEMA, REQUIRED_COLUMNS)
-    pre = checkpointed(preprocess_df(panel))
-    design = build_design(pre)
+    design = build_design(preprocess_df(panel))
     cmp = compare_models(spark, design, configs)
     write_csv(cmp.predictions.orderBy("model", "date", "division_name"),
               f"{out}/predictions", partition_by=["model"])
@@ -310,7 +310,7 @@ def train_and_report(spark: SparkSession, source_dir: str, output_dir: str | Non
 # ---------------------------------------------------------------- jobs: lagged target
 
 def _lagged_design(spark: SparkSession, source_dir: str) -> tuple[Design, object]:
-    pre = checkpointed(preprocess_panel(spark, source_dir))
+    pre = preprocess_panel(spark, source_dir)
     lagged = group_lag(pre, {"zhvi_lag1": TARGET})
     rows = lagged.filter(F.col(TARGET).isNotNull() & F.col("zhvi_lag1").isNotNull())
     design = build_design(pre, rows, extra=["zhvi_lag1"])

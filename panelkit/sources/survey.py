@@ -93,6 +93,9 @@ def place_records(lines: DataFrame, geo: DataFrame) -> DataFrame:
     Every line after the header gives a row, except label rows whose GEO_ID is
     'Geography'; repeated records stay repeated.
     """
+    # One row per member: broadcast when a count proves it small, so the lines
+    # are never shuffled by member (a hot member would land in one task);
+    # beyond the limit adaptive execution splits skewed member partitions.
     fields = member_fields(lines)
     recs = (lines.filter(F.col("line_no") > 0)
             .join(small_side(fields), ["archive", "member"])
@@ -103,7 +106,7 @@ def place_records(lines: DataFrame, geo: DataFrame) -> DataFrame:
         _at(F.col("_f"), "name_pos").alias("name"),
         *[decimal_number(_at(F.col("_f"), f"{m}_pos")).alias(m) for m in MEASURE_FIELDS])
     recs = recs.filter(~F.col("geo_id").eqNullSafe(LABEL_ROW_ID))
-    states = small_side(geo.select("state_name", "division"))
+    states = geo.select("state_name", "division")
     return (recs.withColumn("state_name", last_token("name"))
             .join(states, "state_name", "left")
             .select("archive", "member", "year", "geo_id", "name", "state_name", "division",

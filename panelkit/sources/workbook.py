@@ -12,22 +12,17 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import (decimal_number, first_line_label, month_from_abbreviation,
                                 month_floor, parse_date_strict, relabel_containing)
-from panelkit.session import small_side
 
 
 def book_sheet(rows: DataFrame, book: str, sheet: str | None = None) -> DataFrame:
-    """Rows of one sheet of ``book``.
+    """Rows of ``book``, limited to one ``sheet`` when it is named.
 
-    The row table does not record sheet order, so without a ``sheet`` name the
-    book must hold exactly one sheet (checked with a small aggregate).
+    The row table does not record sheet order, so without a name every sheet of
+    the book is read with the same layout; the jobs join header and data rows
+    per (book, sheet), and a sheet without the expected header yields no rows.
     """
     rows = rows.filter(F.col("book") == book)
-    if sheet is None:
-        sheets = [r[0] for r in rows.select("sheet").distinct().limit(2).collect()]
-        if len(sheets) != 1:
-            raise ValueError(f"book {book!r} holds {len(sheets)} sheets; name the sheet")
-        sheet = sheets[0]
-    return rows.filter(F.col("sheet") == sheet)
+    return rows if sheet is None else rows.filter(F.col("sheet") == sheet)
 
 
 def cells_long(rows: DataFrame) -> DataFrame:
@@ -73,7 +68,7 @@ def melt_series_sheet(rows: DataFrame, header_row: int = 3, date_header: str = "
             .filter(F.col("date_cell").isNotNull())
             .withColumn("date", month_floor(parse_date_strict("date_cell", "month")))
             .select("book", "sheet", "date", F.posexplode("cells").alias("pos", "cell")))
-    return (data.join(small_side(labels), ["book", "sheet", "pos"])
+    return (data.join(labels, ["book", "sheet", "pos"])
             .withColumn(value_name, decimal_number("cell"))
             .filter(F.col(value_name).isNotNull())
             .select("date", F.col("label").alias("division"), value_name))
