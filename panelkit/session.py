@@ -83,8 +83,3 @@ def small_side(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     n = dim.count()
     return F.broadcast(dim) if n <= limit else dim
 
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension if it is small."""
-    return fact.join(small_side(dim, limit), on=on, how=how)
