@@ -96,10 +96,12 @@ def place_records(lines: DataFrame, geo: DataFrame) -> DataFrame:
     # One row per member: broadcast when a count proves it small, so the lines
     # are never shuffled by member (a hot member would land in one task);
     # beyond the limit adaptive execution splits skewed member partitions.
+    # The line is split once, before the join, so filters pushed into the join
+    # read the split fields instead of repeating the split.
     fields = member_fields(lines)
     recs = (lines.filter(F.col("line_no") > 0)
-            .join(small_side(fields), ["archive", "member"])
-            .withColumn("_f", csv_fields("line")))
+            .select("archive", "member", csv_fields("line").alias("_f"))
+            .join(small_side(fields), ["archive", "member"]))
     recs = recs.select(
         "archive", "member", "year",
         _at(F.col("_f"), "geo_pos").alias("geo_id"),
