@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+
+from panelkit.functions import decimal_number, trim_ws
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -50,3 +53,25 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     """Write ``df`` as CSV at ``path`` (sorted by ``order``) and read it back typed."""
     write_csv(df.orderBy(*order) if order else df, path)
     return read_csv(spark, path, df.schema)
+
+
+def load_annual_feature(spark: SparkSession, path: str, value_col: str,
+                        first_year: int = 2010, last_year: int = 2024) -> DataFrame:
+    """(division, year, value) from a written division-year table.
+
+    Every column is read as text and coerced: year and value must be numbers
+    (the year is truncated to an integer), the division must be present, and
+    only years ``first_year`` to ``last_year`` are kept.
+    """
+    raw = spark.read.option("header", True).csv(path)
+    missing = sorted({"year", "division", value_col} - set(raw.columns))
+    if missing:
+        raise ValueError(f"missing expected columns: {missing}")
+    typed = raw.select(trim_ws("division").alias("division"),
+                       decimal_number(trim_ws("year")).alias("_year"),
+                       decimal_number(trim_ws(value_col)).alias(value_col))
+    return (typed.filter(F.col("division").isNotNull() & (F.col("division") != "")
+                         & F.col("_year").isNotNull() & F.col(value_col).isNotNull())
+            .withColumn("year", F.col("_year").cast("int"))
+            .filter(F.col("year").between(first_year, last_year))
+            .select("division", "year", value_col))

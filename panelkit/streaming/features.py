@@ -11,6 +11,8 @@ payload lands whole in one file, so a batch always holds a member's header.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def _weighted(value: str, weight: str):
             F.sum(F.when(ok, F.col(weight))))
 
 
-def survey_partials(geo: DataFrame) -> callable:
+def survey_partials(geo: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def run(batch: DataFrame) -> DataFrame:
         recs = place_records(batch, geo).dropna(subset=["division", "population"])
         inc_w, inc = _weighted("median_income", "population")
@@ -52,10 +54,11 @@ def survey_feature_stream(spark: SparkSession, landing: str, geo: DataFrame,
                           state_dir: str, output_dir: str) -> None:
     """Process every survey-line file landed under ``landing`` not yet processed."""
     run_incremental(spark, landed_stream(spark, landing, SURVEY_LINES),
-                    survey_partials(geo), survey_finish, state_dir, output_dir)
+                    survey_partials(geo), survey_finish, ["division", "year"], _SURVEY_SUMS,
+                    state_dir, output_dir)
 
 
-def payload_partials(geo: DataFrame) -> callable:
+def payload_partials(geo: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def run(batch: DataFrame) -> DataFrame:
         vac = annual.vacancy_state_year_df(batch, geo).dropna(
             subset=["division", "rental_vacancy_rate", "total_housing_units"])
@@ -83,4 +86,5 @@ def payload_feature_stream(spark: SparkSession, landing: str, geo: DataFrame,
                            state_dir: str, output_dir: str) -> None:
     """Process every payload file landed under ``landing`` not yet processed."""
     run_incremental(spark, landed_stream(spark, landing, CENSUS_PAYLOADS),
-                    payload_partials(geo), payload_finish, state_dir, output_dir)
+                    payload_partials(geo), payload_finish, ["dataset", "year", "division"],
+                    ["num", "den"], state_dir, output_dir)

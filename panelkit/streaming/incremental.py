@@ -1,11 +1,12 @@
 """Exactly-once incremental rollups over a file stream.
 
-Each micro-batch is reduced to small partial sums per output key, written to a
-fresh folder, and recorded in a commit log; the current table is then rebuilt
-from every committed partial and written as a new version. The stream's own
+Each micro-batch is reduced to small partial sums per output key and added to
+the running sums of the last committed batch; the new running sums and the
+finished table are written to fresh folders and recorded in a commit log, so a
+batch reads one earlier table, not every earlier batch. The stream's own
 checkpoint makes a restart resume with the next unprocessed files, and a batch
 that is replayed after a failure finds its commit and is skipped, so no input
-counts twice. Nothing is overwritten or deleted: partials and versions are
+counts twice. Nothing is overwritten or deleted: running sums and versions are
 append-only, and readers take the newest committed version.
 """
 
@@ -18,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batch_id long, partial_path string, output_path string"
+COMMIT_SCHEMA = "batch_id long, sums_path string, output_path string"
 
 
 def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -30,7 +31,7 @@ def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def committed(spark: SparkSession, state_dir: str) -> list[tuple[int, str, str]]:
-    """(batch_id, partial_path, output_path) of every committed batch, in order.
+    """(batch_id, sums_path, output_path) of every committed batch, in order.
 
     One row per micro-batch: the log grows with the number of batches, not rows.
     """
@@ -51,22 +52,26 @@ def read_current(spark: SparkSession, state_dir: str) -> DataFrame:
 def run_incremental(spark: SparkSession, stream: DataFrame,
                     partials: Callable[[DataFrame], DataFrame],
                     finish: Callable[[DataFrame], DataFrame],
+                    keys: list[str], sums: list[str],
                     state_dir: str, output_dir: str) -> None:
     """Run ``stream`` to the end of the available input, keeping the table current.
 
-    ``partials`` turns one batch into additive partial sums; ``finish`` turns the
-    union of all committed partials into the current table.
+    ``partials`` turns one batch into additive sums (``sums`` per ``keys``);
+    ``finish`` turns the running sums into the current table.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        if any(b == batch_id for b, _, _ in committed(spark, state_dir)):
+        done = committed(spark, state_dir)
+        if any(b == batch_id for b, _, _ in done):
             return
         tag = f"b{batch_id:010d}-{uuid.uuid4().hex}"
-        part_path = f"{state_dir}/partials/{tag}"
-        partials(batch).write.parquet(part_path)
-        paths = [p for _, p, _ in committed(spark, state_dir)] + [part_path]
+        part = partials(batch)
+        if done:
+            part = spark.read.parquet(done[-1][1]).unionByName(part)
+        sums_path = f"{state_dir}/sums/{tag}"
+        sum_partials(part, keys, sums).write.parquet(sums_path)
         out_path = f"{output_dir}/{tag}"
-        finish(spark.read.parquet(*paths)).write.parquet(out_path)
-        (spark.createDataFrame([(batch_id, part_path, out_path)], COMMIT_SCHEMA)
+        finish(spark.read.parquet(sums_path)).write.parquet(out_path)
+        (spark.createDataFrame([(batch_id, sums_path, out_path)], COMMIT_SCHEMA)
          .coalesce(1).write.json(f"{state_dir}/commits/{tag}"))
 
     query = (stream.writeStream.foreachBatch(process)

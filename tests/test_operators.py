@@ -190,3 +190,25 @@ def test_survey_member_without_field_fails(spark):
     cat = {r["member"]: r for r in survey.member_catalogue(lines).collect()}
     assert cat["ACSSPP1Y_latest.S0201-Data.csv"]["counted"] is False
     assert cat["ACSSPP1Y2012.S0201-Data.csv"]["year"] == 2012
+
+
+def test_annual_feature_table_round_trip(spark, tmp_path, sf_dir):
+    written = annual.division_permits(spark, sf_dir, output_dir=str(tmp_path / "permits"))
+    from panelkit.sources.sinks import load_annual_feature
+    loaded = load_annual_feature(spark, str(tmp_path / "permits"), "construction_permits")
+    expected = written.filter(F.col("year").between(2010, 2024)).select(
+        "division", "year", "construction_permits")
+    assert sorted(loaded.collect()) == sorted(expected.collect())
+
+
+def test_annual_feature_table_drops_junk(spark, tmp_path):
+    # Made-up feature rows for the test: junk years, values and an empty division.
+    path = str(tmp_path / "junk")
+    spark.createDataFrame(
+        [("2012", "Pacific", "10.5"), ("2012.0", "Mountain", "(X)"), ("abc", "Pacific", "1"),
+         ("2009", "Pacific", "3"), ("2024", "", "4"), (" 2020 ", "New England", " 7 ")],
+        "year string, division string, total_households string"
+    ).write.option("header", True).csv(path)
+    from panelkit.sources.sinks import load_annual_feature
+    got = sorted(tuple(r) for r in load_annual_feature(spark, path, "total_households").collect())
+    assert got == [("New England", 2020, 7.0), ("Pacific", 2012, 10.5)]
