@@ -24,3 +24,21 @@ CASES = [
 def test_matches_sql(spark, name, sql, folder):
     src = os.path.join(data_root(), folder)
     compare_with_sql(getattr(clean, name)(spark, src), sql, src)
+
+
+def test_home_value_headers_follow_file_schema(spark, sf_dir):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    names = pq.read_schema(os.path.join(sf_dir, "home_values.parquet")).names
+    rows = clean.home_value_headers(spark, sf_dir).orderBy("position").collect()
+    assert [r["raw_name"] for r in rows] == names
+    assert [r["position"] for r in rows] == list(range(1, len(names) + 1))
+    for r in rows:
+        assert r["name"] == r["raw_name"].strip().lower().replace(" ", "_")
+        if r["name"].startswith("m_"):
+            y, m, _ = (int(p) for p in r["name"][2:].split("_"))
+            assert r["month"] == dt.date(y, m, 1)
+        else:
+            assert r["month"] is None

@@ -133,6 +133,8 @@ def test_train_and_report(spark, tmp_path):
     metrics = {r["model"]: r for r in model.model_metrics(spark, src).collect()}
     for name in ["Linear_Regression", "Ridge_Regression"]:
         assert report[name]["mae"] == pytest.approx(metrics[name]["mae"], rel=1e-9)
+    # Held-out accuracy: the forest beats predicting the mean of the test months.
+    assert report["Random_Forest"]["r2"] > 0
     written = spark.read.option("header", True).csv(f"{out}/predictions")
     assert {r["model"] for r in written.select("model").distinct().collect()} == set(report)
     top = model.top_features(spark, src).collect()
