@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.geo import attach_division
-from panelkit.operators.rollup import weighted_mean
+from panelkit.operators.rollup import group_sum, weighted_mean
 from panelkit.session import run_dir
 from panelkit.sources.payloads import payload_records as _payload_records, typed_state_records
 from panelkit.sources.sinks import write_and_reload
@@ -85,7 +85,7 @@ def division_vacancy_df(payloads: DataFrame, geo: DataFrame) -> DataFrame:
 
 def division_households_df(payloads: DataFrame, geo: DataFrame) -> DataFrame:
     recs = households_state_year_df(payloads, geo).dropna(subset=["division", "total_households"])
-    return recs.groupBy("year", "division").agg(F.sum("total_households").alias("total_households"))
+    return group_sum(recs, ["year", "division"], "total_households")
 
 
 def acs_features_df(lines: DataFrame, geo: DataFrame) -> DataFrame:

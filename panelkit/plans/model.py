@@ -20,7 +20,7 @@ Jobs:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,8 @@ from panelkit.functions import month_text
 from panelkit.operators.features import (Indicator, Scaler, Split, chronological_cutoff,
                                          decode_indicators, drop_first_indicators, fit_scaler,
                                          long_form, tag_side, vocabulary)
-from panelkit.operators.models import (DEFAULT_MODELS, ForestParams, ModelConfig, assemble, fit,
-                                       ranked, regression_metrics, weights)
+from panelkit.operators.models import (DEFAULT_MODELS, MODEL_TYPES, ForestParams, ModelConfig,
+                                       assemble, fit, ranked, regression_metrics, weights)
 from panelkit.operators.panel import (add_time_index, dedupe_keep_first, earliest, group_lag,
                                       period_domain)
 from panelkit.plans import enrich
@@ -80,7 +80,6 @@ class Design:
     split: Split
     scaler: Scaler
     rows: DataFrame
-    tagged: DataFrame = field(repr=False)
 
     @property
     def train(self) -> DataFrame:
@@ -126,7 +125,7 @@ def build_design(pre: DataFrame, rows: DataFrame | None = None, ratio: float = S
     vec = assemble(scaled, [f"s{i}" for i in range(len(names))])
     div_internal = [Indicator(f"f{len(NUMERIC_FEATURES) + 1 + k}", "division", ind.value)
                     for k, ind in enumerate(div)]
-    return Design(names, div_internal, split, scaler, checkpointed(vec), tagged)
+    return Design(names, div_internal, split, scaler, checkpointed(vec))
 
 
 def design_for_panel(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Design]:
@@ -291,7 +290,7 @@ def train_and_report(spark: SparkSession, source_dir: str, output_dir: str | Non
     Without ``panel_path`` the 'features' entry point runs first and writes it.
     """
     for cfg in configs:
-        if cfg.type not in ("linear", "ridge", "rf"):
+        if cfg.type not in MODEL_TYPES:
             raise ValueError(f"unsupported model type: {cfg.type!r}")
     out = output_dir or run_dir(spark, "model_report")
     if panel_path is None:
