@@ -27,6 +27,7 @@ from panelkit.session import run_dir
 from panelkit.sources.payloads import payload_records as _payload_records, typed_state_records
 from panelkit.sources.sinks import write_and_reload
 from panelkit.sources.survey import MEASURE_FIELDS, member_catalogue, place_records
+from panelkit.plans.sqlparts import num
 from panelkit.sources.tables import read_table
 from panelkit.sources.workbook import positional_extract
 
@@ -209,11 +210,7 @@ def division_year_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-DECIMAL_RE = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
-
-
-def _num(expr: str) -> str:
-    return f"CASE WHEN regexp_matches({expr}, {DECIMAL_RE}) THEN CAST({expr} AS DOUBLE) END"
+_num = num
 
 
 _PERMITS_STATE_YEAR = f"""

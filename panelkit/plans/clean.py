@@ -23,6 +23,7 @@ from panelkit.operators.geo import NATIONAL_LABEL, attach_division
 from panelkit.operators.panel import rows_by_key_count
 from panelkit.session import run_dir
 from panelkit.sources.sinks import write_csv, read_csv
+from panelkit.plans.sqlparts import num
 from panelkit.sources.tables import read_home_values, read_table
 from panelkit.sources.wide import canonical_headers, melt_months, normalize_headers
 from panelkit.sources.workbook import (book_sheet, hpi_series_labels as _series_labels,
@@ -165,11 +166,7 @@ def panel_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # DuckDB statements over views named after the source tables; tests compare the
 # jobs above with them.
 
-DECIMAL_RE = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
-
-
-def _num(expr: str) -> str:
-    return f"CASE WHEN regexp_matches({expr}, {DECIMAL_RE}) THEN CAST({expr} AS DOUBLE) END"
+_num = num
 
 
 HOME_VALUES_LONG_SQL = r"""
