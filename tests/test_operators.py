@@ -212,3 +212,23 @@ def test_annual_feature_table_drops_junk(spark, tmp_path):
     from panelkit.sources.sinks import load_annual_feature
     got = sorted(tuple(r) for r in load_annual_feature(spark, path, "total_households").collect())
     assert got == [("New England", 2020, 7.0), ("Pacific", 2012, 10.5)]
+
+
+def test_series_sheet_fails_on_bad_month_and_skips_blanks(spark):
+    from panelkit.sources.workbook import melt_month_grid, melt_series_sheet
+
+    # Made-up sheet rows for the test: a header, a good month, a blank row, a bad month.
+    schema = "book string, sheet string, row_no int, cells array<string>"
+    head = [("b", "s", 0, ["Month", "Pacific\n(SA)", "USA total\n(SA)", "Pacific  \n(NSA)"]),
+            ("b", "s", 1, ["2020-03-15", "1.5", None, "(NA)"]), ("b", "s", 2, [None, None])]
+    rows = spark.createDataFrame(head, schema)
+    got = sorted(tuple(r) for r in melt_series_sheet(rows, header_row=0).collect())
+    assert got == [(D(2020, 3, 1), "Pacific", 1.5)]
+    bad = spark.createDataFrame(head + [("b", "s", 3, ["March", "2.0"])], schema)
+    with pytest.raises(Exception, match="not a month"):
+        melt_series_sheet(bad, header_row=0).collect()
+    grid = spark.createDataFrame(
+        [("u", "s", 0, ["Year", "Jan", "Feb", "Mar"]), ("u", "s", 1, ["2025.0", "3.8", "", None])],
+        schema)
+    assert [tuple(r) for r in melt_month_grid(grid, header_row=0).collect()] == [
+        (D(2025, 1, 1), 3.8)]
