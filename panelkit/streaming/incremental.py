@@ -59,8 +59,11 @@ def run_incremental(spark: SparkSession, stream: DataFrame,
     ``partials`` turns one batch into additive sums (``sums`` per ``keys``);
     ``finish`` turns the running sums into the current table.
     """
+    # The log is read once per run; batches of one run commit in order, so the
+    # in-memory copy stays current. A restart reads the log afresh.
+    done = committed(spark, state_dir)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = committed(spark, state_dir)
         if any(b == batch_id for b, _, _ in done):
             return
         tag = f"b{batch_id:010d}-{uuid.uuid4().hex}"
@@ -73,6 +76,7 @@ def run_incremental(spark: SparkSession, stream: DataFrame,
         finish(spark.read.parquet(sums_path)).write.parquet(out_path)
         (spark.createDataFrame([(batch_id, sums_path, out_path)], COMMIT_SCHEMA)
          .coalesce(1).write.json(f"{state_dir}/commits/{tag}"))
+        done.append((batch_id, sums_path, out_path))
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
