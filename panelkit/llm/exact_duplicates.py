@@ -93,7 +93,8 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts; columns stay as they are."""
     keyed = with_row_key(docs)
     groups = duplicate_groups(keyed)
-    return without_rows(keyed, groups.where("not kept").withColumnRenamed("row_key", ROW_KEY))
+    dropped = groups.where("not kept").select(F.col("row_key").alias(ROW_KEY))
+    return without_rows(keyed, written(dropped, "copies"))
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelkit.session import run_dir
 
 ROW_KEY = "__row_key"
+FILTER_BITS = 1 << 23
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
@@ -40,6 +41,34 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _possible(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keyed`` plus ``__possible``: false where the row's key is surely not in ``keys``.
+
+    A bitmap of ``FILTER_BITS`` hashed keys, at most 2 MB, is broadcast. So only rows that
+    may match, not all texts, are shuffled by the exact join that follows.
+    """
+    place = lambda: F.pmod(F.xxhash64(ROW_KEY), F.lit(FILTER_BITS))
+    bitmap = keys.select(place().alias("h")).groupBy(
+        F.floor(F.col("h") / 64).alias("__part")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(h % 64 as int))")).alias("__bits"))
+    return (keyed.withColumn("__place", place())
+            .withColumn("__part", F.floor(F.col("__place") / 64))
+            .join(F.broadcast(bitmap), "__part", "left")
+            .withColumn("__possible", F.expr("coalesce(getbit(__bits, cast(__place % 64 as int)) = 1, false)"))
+            .drop("__part", "__place", "__bits"))
+
+
+def only_rows(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is in ``chosen``."""
+    chosen = chosen.select(ROW_KEY)
+    return (_possible(keyed, chosen).where("__possible").drop("__possible")
+            .join(chosen, ROW_KEY, "left_semi"))
+
+
 def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``keyed`` whose key is not in ``dropped``, without the key."""
-    return keyed.join(dropped.select(ROW_KEY), ROW_KEY, "left_anti").drop(ROW_KEY)
+    dropped = dropped.select(ROW_KEY)
+    rows = _possible(keyed, dropped)
+    kept = rows.where("not __possible").unionByName(
+        rows.where("__possible").join(dropped, ROW_KEY, "left_anti"))
+    return kept.select(*(F.col(f"`{c}`") for c in keyed.columns if c != ROW_KEY))
