@@ -16,8 +16,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from panelkit.sources.tables import read_table
@@ -27,7 +27,7 @@ PIECE_IDS = "piece_ids"
 RESTORED = "restored_text"
 LONG_WORD = 48
 SEEN_WORDS = 800_000
-RUN_CHARS = 4_000_000
+RUN_BYTES = 2_000_000
 _UNITS = re.compile(r" *[^ \n]+| +|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.int32(1 << 30)
@@ -253,7 +253,7 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def text_slices(batch: pa.RecordBatch, limit: int = RUN_CHARS):
+def text_slices(batch: pa.RecordBatch, limit: int = RUN_BYTES):
     """``batch`` in slices of about ``limit`` bytes of text."""
     begin, size = 0, 0
     for i, text in enumerate(batch.column("text")):
@@ -265,57 +265,88 @@ def text_slices(batch: pa.RecordBatch, limit: int = RUN_CHARS):
         yield batch.slice(begin)
 
 
+class Decoder:
+    """Turns piece ids back into bytes of text, many texts at once."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.data = np.frombuffer(b"".join(pieces), np.uint8)
+        self.size = np.array(list(map(len, pieces)), np.int64)
+        self.start = np.cumsum(self.size) - self.size
+
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        """The text of each ``ids[starts[i]:starts[i + 1]]``, without the leading word mark."""
+        size = self.size[ids]
+        stop = np.cumsum(size)
+        data = self.data[np.repeat(self.start[ids] - stop + size, size) + np.arange(size.sum())].tobytes()
+        ends = np.concatenate([[0], stop])[starts].tolist()
+        return [data[i + 1:j] for i, j in zip(ends, ends[1:])]
+
+
 def encoded(docs: DataFrame, table: PieceTable) -> DataFrame:
     """``docs`` plus ``piece_ids``, the ids of the whole ``text``; null and empty texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
     names = [f.name for f in docs.schema if f.name != PIECE_IDS]
 
     def encode(batches):
-        encoder = shared.value.encoder
         for batch in batches:
             for part in text_slices(batch):
-                ids, starts = encoder.encode(part.column("text").to_pylist())
+                ids, starts = shared.value.encoder.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(n) for n in names),
-                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))],
-                    [*names, PIECE_IDS])
+                    [*(part.column(n) for n in names), _lists(ids, starts)], [*names, PIECE_IDS])
 
     return docs.select(*names).mapInArrow(encode, StructType(
         [docs.schema[n] for n in names] + [StructField(PIECE_IDS, ArrayType(IntegerType()))]))
 
 
+def _lists(ids: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+
+
 def decoded(rows: DataFrame, table: PieceTable) -> DataFrame:
     """``rows`` with ``piece_ids`` turned back into text, in the column ``restored_text``.
 
-    Null ids give null. Bytes that form no character become replacement characters.
+    Null ids give an empty text. Bytes that form no character become replacement characters.
     """
     shared = rows.sparkSession.sparkContext.broadcast(table.bytes_of)
-    names = [f.name for f in rows.schema if f.name not in (PIECE_IDS, RESTORED)]
+    names = [f.name for f in rows.schema if f.name != RESTORED]
 
     def decode(batches):
-        piece = shared.value.__getitem__
+        decoder = Decoder(shared.value)
         for batch in batches:
-            texts = [None if ids is None else
-                     b"".join(map(piece, ids.values.to_pylist() if hasattr(ids, "values") else ids))
-                     .decode("utf-8", "replace")[1:]
-                     for ids in (x if x.is_valid else None for x in batch.column(PIECE_IDS))]
+            lists = batch.column(PIECE_IDS)
+            starts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))])
+            texts = decoder.decode(np.asarray(lists.flatten()), starts)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), batch.column(PIECE_IDS), pa.array(texts, pa.string())],
-                [*names, PIECE_IDS, RESTORED])
+                [*(batch.column(n) for n in names),
+                 pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())], [*names, RESTORED])
 
-    return rows.select(*names, PIECE_IDS).mapInArrow(decode, StructType(
-        [rows.schema[n] for n in names] + [rows.schema[PIECE_IDS], StructField(RESTORED, StringType())]))
+    return rows.select(*names).mapInArrow(decode, StructType(
+        [rows.schema[n] for n in names] + [StructField(RESTORED, StringType())]))
 
 
 def encoded_and_checked(docs: DataFrame, table: PieceTable) -> DataFrame:
     """doc_id, piece_ids, n_pieces, and whether decoding gives the text back.
 
-    Repeated rows are encoded one by one; an empty table gives no rows. Only a text that
-    holds the word mark U+2581 itself does not come back: it returns as a blank.
+    Decodes in the task that encodes, so no text travels twice. Repeated rows are encoded
+    one by one; an empty table gives no rows. Only a text that holds the word mark U+2581
+    itself does not come back: it returns as a blank.
     """
-    rows = decoded(encoded(docs.select("doc_id", "text"), table), table)
-    return rows.select("doc_id", PIECE_IDS, F.size(PIECE_IDS).alias("n_pieces"),
-                       (F.coalesce("text", F.lit("")) == F.col(RESTORED)).alias("restored"))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def check(batches):
+        decoder = Decoder(shared.value.bytes_of)
+        for batch in batches:
+            for part in text_slices(batch):
+                texts = part.column("text").to_pylist()
+                ids, starts = shared.value.encoder.encode(texts)
+                same = [(t or "").encode() == back for t, back in zip(texts, decoder.decode(ids, starts))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), _lists(ids, starts), pa.array(np.diff(starts), pa.int32()),
+                     pa.array(same, pa.bool_())], ["doc_id", PIECE_IDS, "n_pieces", "restored"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        check, f"doc_id {kind}, {PIECE_IDS} array<int>, n_pieces int, restored boolean")
 
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
