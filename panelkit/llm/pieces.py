@@ -26,7 +26,7 @@ MODEL = "piece_bpe_32k.model"
 PIECE_IDS = "piece_ids"
 RESTORED = "restored_text"
 LONG_WORD = 48
-SEEN_WORDS = 800_000
+SEEN_WORDS = 250_000
 RUN_BYTES = 2_000_000
 _UNITS = re.compile(r" *[^ \n]+| +|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)

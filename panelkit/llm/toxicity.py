@@ -31,6 +31,7 @@ NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 0.5
 REJECT_AT = 0.5
+SEEN_WORDS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -75,7 +76,7 @@ class _TermIds(dict):
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         found = tuple(self.ids[t] for t in terms_of(word) if t in self.ids)
-        if len(self) < 500_000:
+        if len(self) < SEEN_WORDS:
             self[word] = found
         return found
 

@@ -1,0 +1,221 @@
+"""Text corpus operators on small tables: brute force, round trips, held-out accuracy, odd rows."""
+
+from __future__ import annotations
+
+import hashlib
+import itertools
+import random
+import re
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from panelkit.llm import (decontamination, exact_duplicates, near_duplicates, packing, pages, pieces,
+                          quality, secrets, sharding, toxicity)
+from panelkit.llm.components import components
+
+RANDOM = random.Random(5)
+WORDS = ["".join(RANDOM.choices("abcdeimnorstu", k=RANDOM.randint(2, 9))) for _ in range(900)]
+
+
+def prose(n: int, seed: int) -> list[str]:
+    return random.Random(seed).choices(WORDS, k=n)
+
+
+# Empty, blank, unbroken, null-id and repeated rows, all made up for the tests.
+ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "!!! ???"), (904, "a" * 5000), (None, "no id here"),
+       (905, "twice the same row"), (905, "twice the same row"), (906, "héé 🙂  two  blanks\n\n")]
+
+
+def test_exact_duplicates_keep_the_longest_then_the_least_id(table):
+    docs = table([(3, "a b"), (1, "ab"), (2, "a  b"), (4, "ab c"), *ODD])
+    got = exact_duplicates.duplicate_groups(docs, counters=2).collect()
+    assert len(got) == 4 + len(ODD)
+    by = {r.doc_id: r for r in got}
+    assert (by[1].keep_id, by[2].keep_id, by[3].keep_id, by[1].group_size) == (2, 2, 2, 3)
+    assert by[4].kept and by[4].text_sha256 == hashlib.sha256(b"abc").hexdigest()
+    assert by[900].keep_id == by[901].keep_id == by[902].keep_id == 902
+    assert sum(r.kept for r in got if r.doc_id == 905) == 1
+    left = exact_duplicates.without_exact_duplicates(docs)
+    assert left.columns == docs.columns and left.count() == sum(r.kept for r in got)
+
+
+def test_near_duplicates_find_edited_copies_and_nothing_else(table):
+    rows = []
+    for group in range(6):
+        base = prose(300, group)
+        rows.append((group * 10, " ".join(base)))
+        for copy in range(1, 4):
+            edited = list(base)
+            edited[40 * copy] = "edited"
+            rows.append((group * 10 + copy, " ".join(edited).upper()))
+        rows.append((group * 10 + 5, " ".join(base[150:] + base[:60])))
+    docs = table(rows + ODD)
+    got = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    for i, _ in rows:
+        assert got[i].group_id == (i if i % 10 == 5 else i // 10 * 10)
+        assert got[i].group_size == (1 if i % 10 == 5 else 4)
+    assert all(got[i].kept and got[i].group_size == 1 for i in (900, 901, 902, 903, 904))
+    left = near_duplicates.without_near_duplicates(docs)
+    assert left.columns == docs.columns and left.count() == 12 + len(ODD) - 1
+
+
+def test_aligned_similarity_counts_runs_kept_in_order():
+    a = np.arange(100, dtype=np.uint32)
+    b = np.delete(a, 50)
+    kept = 46 + 45  # runs wholly before and wholly after the deleted word, of 96 and 95
+    assert near_duplicates.aligned_similarity(a, b) == pytest.approx(kept / (96 + 95 - kept))
+    assert near_duplicates.aligned_similarity(a, a) == 1
+    assert near_duplicates.aligned_similarity(a, a[::-1]) == 0
+
+
+def test_components_of_a_chain(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 51), (60, 60)], "a int, b int")
+    got = dict(components(edges).collect())
+    assert got == {**{i: 0 for i in range(21)}, 50: 50, 51: 50}
+
+
+@pytest.mark.parametrize("block_words", [200_000, 30])
+def test_contamination_equals_a_search_for_every_window(spark, table, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination.item_blocks, "__defaults__", (block_words,))
+    items = [(1, " ".join(prose(25, 1))), (2, " ".join(prose(25, 2))), (3, "Only Four Short Words"), (4, None)]
+    rows = [(i, " ".join(prose(30, 100 + i) + prose(25, 1)[i:i + 8 + i] + prose(9, i))) for i in range(8)]
+    rows += [(20, "x, " + items[2][1].lower() + "! " + items[0][1] + " end"), *ODD]
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+    windows = {(i, tuple(w[j:j + 10])) for i, t in items if (w := words(t)) for j in range(max(1, len(w) - 9))}
+    docs = table(rows)
+    got = decontamination.contamination(docs, spark.createDataFrame(items, "item_id int, text string"))
+    expected = []
+    for i, text in rows:
+        w, hit, found = words(text), set(), set()
+        for (item, window), j in itertools.product(windows, range(len(w))):
+            if tuple(w[j:j + len(window)]) == window:
+                hit.update(range(j, j + len(window)))
+                found.add(str(item))
+        expected.append((i, len(w), len(hit), len(found),
+                         hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)))
+    key = lambda r: str(tuple(r))
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(expected, key=key)
+    left = decontamination.without_contamination(docs, spark.createDataFrame(items, "item_id int, text string"))
+    assert left.columns == docs.columns
+    assert left.where("doc_id = 20").count() == 0 and left.where("doc_id = 900").count() == 1
+
+
+def test_pieces_equal_the_model_and_come_back(table):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
+    rows = [(1, "  hi  there\n\nyou "), (2, "ab1" * 60), (3, " ".join(prose(200, 9))), *ODD]
+    got = pieces.encoded_and_checked(table(rows), pieces.PieceTable(pieces.model_path())).collect()
+    assert all(r.restored for r in got)
+    assert sorted(r.piece_ids for r in got) == sorted(model.encode(t or "") for _, t in rows)
+
+
+def test_packed_sequences_hold_every_id_once(table):
+    docs = table([(i, " ".join(prose(20 + 90 * i, i))) for i in range(12)] + ODD[:5])
+    model = pieces.PieceTable(pieces.model_path())
+    got: dict = {}
+    for r in packing.packed_sequences(docs, model, length=64).collect():
+        ids, ends = np.frombuffer(r.ids, "<u2"), r.cumulative_lengths
+        assert len(ids) == 64 and ends[-1] == r.n_ids and ends[:-1] == r.position_resets
+        for name, offset, begin, end in zip(r.doc_ids, r.doc_offsets, ends, ends[1:]):
+            got.setdefault(name, {})[offset] = ids[begin:end].tolist()
+    for r in pieces.encoded(docs, model).collect():
+        joined = [i for _, part in sorted(got[r.doc_id].items()) for i in part]
+        assert joined == r.piece_ids + [model.end_id]
+
+
+def test_best_fit_takes_the_tightest_space():
+    assert packing.best_fit(np.array([7, 6, 3, 4]), 10) == [[0, 2], [1, 3]]
+
+
+def test_shards_are_even_and_gapless_and_edits_move_little(table):
+    rows = sharding.shard_documents(table([(i, "x" * (i % 50)) for i in range(2000)] + ODD), 4).collect()
+    sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(4)]
+    assert max(sizes) - min(sizes) <= 100
+    for s in range(4):
+        assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
+    even = {i: i % 4 for i in range(100)}
+    grown = sharding.rebalanced({i: 10 for i in range(100)}, even, 5)
+    assert {grown[i] for i in grown if grown[i] != even[i]} == {4}
+
+
+def labelled(spark, table, spoil, column):
+    """400 texts, every fourth spoiled and labelled so."""
+    rows = [(i, " ".join(spoil(prose(60, i)) if i % 4 == 0 else prose(60, i))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows] + [(None, 1)],
+                                   f"doc_id bigint, {column} int")
+    return table(rows + ODD), labels
+
+
+def test_quality_separates_held_out_texts(spark, table):
+    docs, labels = labelled(spark, table, lambda w: [x + "%%" for x in w], "quality")
+    scores = quality.quality_scores(docs, labels).collect()
+    assert len(scores) == 400 + len(ODD) and all(0 <= r.score <= 1 for r in scores)
+    assert all((r.score > 0.5) == (r.doc_id % 4 == 0) for r in scores if r.doc_id is not None and r.doc_id < 400)
+
+
+def test_toxicity_separates_held_out_texts_and_names_examples(spark, table):
+    # "nastyword" stands for an insult.
+    docs, labels = labelled(spark, table, lambda w: w[:30] + ["nastyword"] + w[30:], "toxic")
+    got = toxicity.toxicity_scores(docs, labels).collect()
+    assert len(got) == 400 + len(ODD)
+    assert all((r.score >= 0.5) == (r.doc_id is not None and r.doc_id < 400 and r.doc_id % 4 == 0) for r in got)
+    assert all(r.evidence[0].toxic == 1 for r in got if r.score >= 0.5)
+
+
+def test_nearest_examples_equal_all_cosines():
+    rng = np.random.default_rng(3)
+    examples = [(i, i % 2, rng.choice(40, 5, False).tolist(), rng.integers(1, 5, 5).tolist()) for i in range(500)]
+    index = toxicity.ExampleIndex(rng.uniform(1, 4, 40), examples, block=16)
+    for _, _, terms, counts in examples[:50]:
+        query = np.zeros(40)
+        query[terms] = index.vector(terms, counts)[1]
+        every = []
+        for _, _, t, c in examples:
+            other = np.zeros(40)
+            other[t] = index.vector(t, c)[1]
+            every.append(query @ other)
+        assert np.allclose(index.nearest(terms, counts)[1], sorted(every, reverse=True)[:15])
+
+
+ARTICLE = """<html><head><title>T</title></head><body><nav>Menu</nav><article><h1>Head</h1><p>One &amp;
+ two<br>three<div class="comments"><p>Nice!</div><p>Last<b>word</b></article><footer>F</footer></body></html>"""
+
+
+def test_pages_use_markup_or_the_nearest_page(spark):
+    plain = "<body><div>Site name</div><div>{}</div><div>Imprint</div></body>"
+    rows = [(1, "http://a.org/x/1", ARTICLE), (2, "http://b.org/n/1", plain.format("First story")),
+            (3, "http://b.org/n/2", plain.format("Second story")), (4, None, None), (5, "http://c.org/", "")]
+    got = pages.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1))
+    text = {r.page_id: r.text for r in got.collect()}
+    assert text[1] == "Head One & two three Lastword" and text[4] == text[5] == ""
+    assert "First story" in text[2] and "Second story" in text[3]
+
+
+def test_shared_lines_lie_on_a_longest_common_subsequence():
+    assert pages.shared_lines(list("abcxd"), list("zacdb")).tolist() == [True, False, True, False, True]
+
+
+def test_secret_scan_removes_look_alikes(spark):
+    # Made-up credentials: random hexadecimal digits.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    findings = [("p", key(i), b, "is", int(b == "token")) for i in range(60) for b in ("token", "commit")]
+    texts = [(1, "p", f"the token = \"{key(901)}\" is here"), (2, "p", f"see commit {key(902)} is good"),
+             (3, None, None), (4, "p", "")]
+    got = secrets.secret_findings(
+        spark.createDataFrame(texts, "doc_id bigint, path string, text string"),
+        spark.createDataFrame(findings, "path string, value string, before string, after string, is_secret int"))
+    assert {r.doc_id: r.is_secret for r in got.collect()} == {1: True, 2: False}
+
+
+def test_empty_tables_give_no_rows(spark, table):
+    none = table([]).where(F.lit(False))
+    labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
+    items = spark.createDataFrame([], "item_id int, text string")
+    model = pieces.PieceTable(pieces.model_path())
+    for result in (exact_duplicates.duplicate_groups(none), near_duplicates.near_duplicate_groups(none),
+                   sharding.shard_documents(none), quality.quality_scores(none, labels),
+                   toxicity.toxicity_scores(none, labels), decontamination.contamination(none, items),
+                   pieces.encoded_and_checked(none, model), packing.packed_sequences(none, model)):
+        assert result.count() == 0
