@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field with its leading separator: a double-quoted run (quotes doubled
-# inside) or an unquoted run without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field with its leading comma: a double-quoted run (quotes doubled inside) or an
+# unquoted run without commas. Possessive, so that long fields need no stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def csv_fields(line) -> Column:
@@ -17,7 +17,7 @@ def csv_fields(line) -> Column:
     quotes stay in the field. Empty fields are null, as CSV readers load them.
     """
     line = F.col(line) if isinstance(line, str) else line
-    tokens = F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1))
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
     def clean(tok: Column) -> Column:
         unquoted = F.regexp_replace(F.regexp_replace(tok, r'^"|"$', ""), '""', '"')

@@ -21,9 +21,12 @@ def month_floor(c) -> Column:
 
 
 def parse_date_strict(c, what: str = "date") -> Column:
-    """Parse text as a date; null text stays null, any other unparseable text fails."""
+    """Parse ``YYYY-MM-DD`` text (a time may follow) as a date.
+
+    Null text stays null; any other text fails, bare numbers included.
+    """
     c = _col(c)
-    parsed = F.try_to_date(c)
+    parsed = F.when(c.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}([ T].*)?$"), F.try_to_date(c))
     return F.when(c.isNull(), F.lit(None).cast("date")).when(
         parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"not a {what}: "), c))).otherwise(parsed)

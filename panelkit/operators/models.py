@@ -7,7 +7,6 @@ forest uses MLlib's distributed tree learner. Metrics are one aggregate.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,64 +43,20 @@ class ForestParams:
     min_instances_per_node: int = 1
     # Node statistics gathered per pass over the data; larger means fewer passes.
     max_memory_mb: int = 256
-    # Training rows per partition: a small panel trains in one partition, so
-    # each pass shuffles one copy of the node statistics instead of one per task.
-    rows_per_partition: int = 200_000
-    # Sub-forests fitted at the same time (seeds seed, seed + 1, ...). Trees are
-    # independent, so this changes only how many passes run side by side.
-    parallelism: int = 8
-
-
-class ForestEnsemble:
-    """Sub-forests that together hold every tree of one forest.
-
-    The prediction is the mean over all trees (the tree-count weighted mean of
-    the sub-forest predictions), and the importances are the mean over all
-    trees of each tree's normalised importances.
-    """
-
-    def __init__(self, models, sizes: list[int]):
-        self.models, self.sizes = models, sizes
-
-    @property
-    def featureImportances(self):
-        total = sum(self.sizes)
-        return sum(m.featureImportances.toArray() * (n / total)
-                   for m, n in zip(self.models, self.sizes))
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        total = sum(self.sizes)
-        out, parts = df, []
-        for k, m in enumerate(self.models):
-            name = f"_forest_part{k}"
-            out = m.setPredictionCol(name).transform(out)
-            parts.append(F.col(name) * (self.sizes[k] / total))
-        pred = parts[0]
-        for p in parts[1:]:
-            pred = pred + p
-        return out.withColumn("prediction", pred).drop(
-            *[f"_forest_part{k}" for k in range(len(self.models))])
+    # Partitions of the training rows. The bootstrap samples follow the partitioning, so
+    # it is fixed: the same rows give the same forest whatever their number.
+    partitions: int = 8
 
 
 def fit_forest(data: DataFrame, label: str, forest: ForestParams,
-               features_col: str = "features") -> ForestEnsemble:
-    """Fit ``forest.num_trees`` trees as ``forest.parallelism`` concurrent sub-forests."""
-    k = max(1, min(forest.parallelism, forest.num_trees))
-    sizes = [forest.num_trees // k + (1 if i < forest.num_trees % k else 0) for i in range(k)]
-
-    def one(i: int):
-        est = RandomForestRegressor(featuresCol=features_col, labelCol=label,
-                                    numTrees=sizes[i], seed=forest.seed + i,
-                                    maxDepth=forest.max_depth, maxBins=forest.max_bins,
-                                    minInstancesPerNode=forest.min_instances_per_node,
-                                    maxMemoryInMB=forest.max_memory_mb, cacheNodeIds=True,
-                                    featureSubsetStrategy="all", bootstrap=True,
-                                    subsamplingRate=1.0, impurity="variance")
-        return est.fit(data)
-
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        models = list(pool.map(one, range(k)))
-    return ForestEnsemble(models, sizes)
+               features_col: str = "features"):
+    """Fit one random forest of ``forest.num_trees`` trees."""
+    return RandomForestRegressor(
+        featuresCol=features_col, labelCol=label, numTrees=forest.num_trees, seed=forest.seed,
+        maxDepth=forest.max_depth, maxBins=forest.max_bins,
+        minInstancesPerNode=forest.min_instances_per_node, maxMemoryInMB=forest.max_memory_mb,
+        cacheNodeIds=True, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
+        impurity="variance").fit(data)
 
 
 def assemble(df: DataFrame, features: list[str], output: str = "features") -> DataFrame:
@@ -131,17 +86,15 @@ def fit(train: DataFrame, label: str, config: ModelConfig,
                                regParam=reg, elasticNetParam=0.0, standardization=False,
                                fitIntercept=True)
     elif config.type == "rf":
-        n = train.count()
-        parts = max(1, -(-n // forest.rows_per_partition))
         # A fixed partitioning and row order make the seeded forest repeatable;
         # the persisted copy is rebuilt from its lineage if an executor is lost.
-        data = train.repartition(parts).sortWithinPartitions(*train.columns[:2]).persist()
+        data = train.repartition(forest.partitions, *train.columns[:2]).sortWithinPartitions(*train.columns[:2]).persist()
         try:
             return fit_forest(data, label, forest, features_col)
         finally:
             data.unpersist()
     else:
-        raise ValueError(f"unsupported model type: {config.type!r}")
+        raise ValueError(f"{config.name}: model type {config.type!r} is none of linear, ridge, rf")
     return est.fit(train)
 
 

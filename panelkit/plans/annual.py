@@ -296,7 +296,7 @@ division_households AS (
 DIVISION_HOUSEHOLDS_SQL = (f"WITH {_PAYLOAD_RECORDS}, {_HOUSEHOLDS_STATE_YEAR}, {_DIVISION_HOUSEHOLDS} "
                            "SELECT * FROM division_households")
 
-_CSV = r"""'(?:^|,)("(?:[^"]|"")*"|[^,]*)'"""
+_CSV = r"""',("[^"]*(?:""[^"]*)*"|[^,]*)'"""
 
 
 def _unquote(expr: str) -> str:
@@ -308,7 +308,7 @@ def _unquote(expr: str) -> str:
 _SURVEY = f"""
 survey_split AS (
   SELECT archive, member, line_no,
-         list_transform(regexp_extract_all(line, {_CSV}, 1), lambda x: {_unquote('x')}) AS f,
+         list_transform(regexp_extract_all(',' || line, {_CSV}, 1), lambda x: {_unquote('x')}) AS f,
          CASE WHEN ends_with(member, '.S0201-Data.csv')
                 AND regexp_matches(member, 'ACSSPP1Y[0-9]{{4}}\\.S0201-Data\\.csv')
               THEN CAST(regexp_extract(member, 'ACSSPP1Y([0-9]{{4}})\\.S0201-Data\\.csv', 1) AS INT)

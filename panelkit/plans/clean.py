@@ -62,12 +62,14 @@ def division_home_values_df(home_values: DataFrame, geo: DataFrame) -> DataFrame
     division, month and partition to shuffle, however many metros a state has.
     A month where every metro is empty keeps its row with a null mean.
     """
-    hv = normalize_headers(home_values)
-    metros = metro_rows(home_values, geo).filter(F.col("division").isNotNull())
-    national = (hv.filter(F.col("region_name") == NATIONAL_REGION)
-                .withColumn("division", F.lit(NATIONAL_LABEL)))
-    rows = metros.select(hv.columns + ["division"]).unionByName(
-        national.select(hv.columns + ["division"]))
+    metro = F.col("region_type") == METRO_TYPE
+    national = F.col("region_name") == NATIONAL_REGION
+    found = attach_division(normalize_headers(home_values).filter(metro | national),
+                            geo, "state_name", "abbr")
+    # One scan: a row counts for its division, for the nation, or for both.
+    labels = F.array_compact(F.array(F.when(metro, F.col("division")),
+                                     F.when(national, F.lit(NATIONAL_LABEL))))
+    rows = found.withColumn("_labels", labels).withColumn("division", F.explode("_labels")).drop("_labels")
     return (melt_months(rows, ["division"], "zhvi")
             .groupBy("division", "date").agg(F.avg("zhvi").alias("zhvi")))
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,11 +55,27 @@ WEIGHTS_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
 
 # ---------------------------------------------------------------- preprocessing
 
+def in_panel_order(panel: DataFrame) -> DataFrame:
+    """``panel`` plus ``_row``, which sorts rows by file name and place in the file.
+
+    Scans read large files first, so the row number alone is not the panel's order. A
+    frame that no file backs keeps its own order.
+    """
+    row = F.monotonically_increasing_id()
+    try:
+        ordered = panel.withColumn("_row", F.struct(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+            row.alias("row")))
+        ordered.schema
+        return ordered
+    except AnalysisException:
+        return panel.withColumn("_row", row)
+
+
 def preprocess_df(panel: DataFrame) -> DataFrame:
     """First row per (division, date) in panel order, complete measures, month
     counter from the earliest remaining date, and the month as text."""
-    ordered = panel.withColumn("_row", F.monotonically_increasing_id())
-    deduped = dedupe_keep_first(ordered, ["division", "date"], ["_row"]).drop("_row")
+    deduped = dedupe_keep_first(in_panel_order(panel), ["division", "date"], ["_row"]).drop("_row")
     # Materialised once: the origin, vocabularies, cut-off and scaler all read it.
     complete = checkpointed(deduped.dropna(subset=NUMERIC_FEATURES))
     origin = earliest(complete)
@@ -291,7 +308,7 @@ def train_and_report(spark: SparkSession, source_dir: str, output_dir: str | Non
     """
     for cfg in configs:
         if cfg.type not in MODEL_TYPES:
-            raise ValueError(f"unsupported model type: {cfg.type!r}")
+            raise ValueError(f"{cfg.name}: model type {cfg.type!r} is none of linear, ridge, rf")
     out = output_dir or run_dir(spark, "model_report")
     if panel_path is None:
         panel_path = f"{out}/model_ready_panel"

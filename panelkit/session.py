@@ -1,4 +1,4 @@
-"""Session defaults, shared storage and size-checked joins."""
+"""Session defaults and shared storage."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every panelkit job expects: adaptive execution re-plans joins and
 # splits skewed partitions at run time; the UI stays off for batch runs.
@@ -20,9 +19,6 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Largest dimension (in rows) that a join broadcasts to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def local_session(cores: str | int = "*", shuffle_partitions: int = 8,
                   app_name: str = "panelkit", driver_memory: str = "12g") -> SparkSession:
@@ -72,14 +68,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def small_side(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when a count proves it holds at most ``limit`` rows.
-
-    Beyond the limit the join stays a shuffle join, which adaptive execution can
-    still split when one key is hot.
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= limit else dim
-

@@ -17,8 +17,13 @@ BODY_TYPE = "array<array<string>>"
 
 def payload_rows(payloads: DataFrame, keep: tuple[str, ...] = ("path", "dataset", "year")
                  ) -> DataFrame:
-    """One row per record: keep columns, header (array), record_no (1-based), record."""
-    parsed = payloads.select(*keep, F.from_json("body", BODY_TYPE).alias("_a"))
+    """One row per record: keep columns, header (array), record_no (1-based), record.
+
+    A body that is no such array, a cut-off one for instance, fails the job by its path.
+    """
+    body = F.coalesce(F.from_json("body", BODY_TYPE), F.raise_error(
+        F.concat(F.lit("payload cannot be read: "), F.coalesce("path", F.lit("(no path)")))))
+    parsed = payloads.select(*keep, F.when(F.col("body").isNotNull(), body).alias("_a"))
     return (parsed
             .select(*keep, F.element_at("_a", 1).alias("header"),
                     F.posexplode(F.slice("_a", 2, F.greatest(F.size("_a") - 1, F.lit(0))))

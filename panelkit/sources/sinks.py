@@ -38,11 +38,11 @@ def validated_load(spark: SparkSession, path: str, schema: T.StructType,
         header = spark.read.option("header", True).csv(path).columns
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise FileNotFoundError(f"could not find file at: {path}") from exc
+            raise FileNotFoundError(f"no panel has been written to {path}; run the features stage first") from exc
         raise
     missing = sorted(set(required) - set(header))
     if missing:
-        raise ValueError(f"missing expected columns: {missing}")
+        raise ValueError(f"{path} lacks the columns {missing}; write them or rename its header")
     declared = {f.name: f for f in schema.fields}
     fields = [declared.get(c, T.StructField(c, T.StringType())) for c in header]
     return read_csv(spark, path, T.StructType(fields))
@@ -66,7 +66,7 @@ def load_annual_feature(spark: SparkSession, path: str, value_col: str,
     raw = spark.read.option("header", True).csv(path)
     missing = sorted({"year", "division", value_col} - set(raw.columns))
     if missing:
-        raise ValueError(f"missing expected columns: {missing}")
+        raise ValueError(f"{path} lacks the columns {missing}; write them or rename its header")
     typed = raw.select(trim_ws("division").alias("division"),
                        decimal_number(trim_ws("year")).alias("_year"),
                        decimal_number(trim_ws(value_col)).alias(value_col))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import csv_fields, decimal_number, last_token
-from panelkit.session import small_side
+from panelkit.session import run_dir
 
 DATA_SUFFIX = ".S0201-Data.csv"
 # A counted member contains this pattern; its four digits are the survey year.
@@ -93,15 +93,17 @@ def place_records(lines: DataFrame, geo: DataFrame) -> DataFrame:
     Every line after the header gives a row, except label rows whose GEO_ID is
     'Geography'; repeated records stay repeated.
     """
-    # One row per member: broadcast when a count proves it small, so the lines
-    # are never shuffled by member (a hot member would land in one task);
-    # beyond the limit adaptive execution splits skewed member partitions.
+    # One row per member, written once: the planner sees its true size, broadcasts it
+    # while it is small and otherwise lets adaptive execution split skewed members.
     # The line is split once, before the join, so filters pushed into the join
     # read the split fields instead of repeating the split.
-    fields = member_fields(lines)
+    path = run_dir(lines.sparkSession, "member-fields")
+    found = member_fields(lines)
+    found.write.parquet(path)
+    fields = lines.sparkSession.read.schema(found.schema).parquet(path)
     recs = (lines.filter(F.col("line_no") > 0)
             .select("archive", "member", csv_fields("line").alias("_f"))
-            .join(small_side(fields), ["archive", "member"]))
+            .join(fields, ["archive", "member"]))
     recs = recs.select(
         "archive", "member", "year",
         _at(F.col("_f"), "geo_pos").alias("geo_id"),

@@ -26,7 +26,9 @@ def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
     try:
         return (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                 .json(f"{state_dir}/commits"))
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.functions import csv_fields, decimal_number, first_line_label, last_token, zero_pad
+from panelkit.functions import (csv_fields, decimal_number, first_line_label, last_token,
+                                parse_date_strict, zero_pad)
 from panelkit.operators.features import (chronological_cutoff, decode_indicators,
                                          drop_first_indicators, fit_scaler, vocabulary)
 from panelkit.operators.models import ModelConfig, assemble, fit, regression_metrics
@@ -119,27 +120,58 @@ def test_indicators_drop_first_and_decode(spark):
     assert vocabulary(months, "m")[:5] == ["1", "10", "11", "12", "2"]
 
 
-def test_reference_fixture_panel(spark):
-    """The two-division, six-month panel: counter, indicators, split and ridge run."""
-    rows = []
-    for div, base in [("Pacific", 100.0), ("New England", 200.0)]:
-        for i in range(6):
-            rows.append((div, D(2020, 1 + i, 1), base + 10 * i, 50.0 + i, 4.0 + 0.1 * i,
-                         1e6 + i, 6e4 + i, 35.0 + 0.1 * i, 4e5 + i, 1e4 + i, 6.0 + 0.1 * i))
+def test_small_panel_split_and_ridge(spark):
+    """Three divisions over ten months from November: counter, indicators, split, ridge."""
+    months = [D(2014, 11, 1), D(2014, 12, 1), *[D(2015, m, 1) for m in range(1, 9)]]
+    rows = [(div, day, level + 3.0 * i * i, 120.0 - i, 7.5, 9e5, 48e3 + 10 * i, 28.0, 3e5, 700.0 * (i % 3), 8.25)
+            for div, level in (("Mountain", 310.0), ("South Atlantic", 275.0), ("East North Central", 190.0))
+            for i, day in enumerate(months)]
     schema = ("division string, date date, zhvi double, hpi double, unemployment_rate double, "
               "total_population double, median_income double, bachelors_pct double, "
               "total_households double, construction_permits double, rental_vacancy_rate double")
     pre = model.preprocess_df(spark.createDataFrame(rows, schema))
-    assert sorted({r["time_index"] for r in pre.collect()}) == list(range(6))
+    assert {(r["date"], r["time_index"]) for r in pre.collect()} == set(zip(months, range(10)))
     names, _, _ = model.feature_list(pre)
-    assert names[9:] == ["division_Pacific", "month_2", "month_3", "month_4", "month_5", "month_6"]
-    design = model.build_design(pre, ratio=0.5)
-    assert design.split.cutoff == D(2020, 4, 1)
-    assert design.train.count() == 6 and design.test.count() == 6
-    ridge = fit(design.train, "zhvi", model.DEFAULT_MODELS[1])
-    preds = model.predictions_df(design, ridge).collect()
-    assert len(preds) == 6 and all(r["predicted_zhvi"] is not None for r in preds)
-    assert {r["division_name"] for r in preds} == {"Pacific", model.BASELINE_DIVISION_LABEL}
+    assert names[9:] == ["division_Mountain", "division_South Atlantic", "month_11", "month_12",
+                         *[f"month_{m}" for m in range(2, 9)]]
+    design = model.build_design(pre, ratio=0.8)
+    assert design.split.cutoff == D(2015, 7, 1)
+    assert (design.train.count(), design.test.count()) == (24, 6)
+    preds = model.predictions_df(design, fit(design.train, "zhvi", model.DEFAULT_MODELS[1])).collect()
+    assert {r["division_name"] for r in preds} == {"Mountain", "South Atlantic", model.BASELINE_DIVISION_LABEL}
+
+
+def test_first_row_in_file_order_stays(spark, tmp_path):
+    """A repeated month keeps the row of the first file, though the second file is larger."""
+    measures = ["hpi", "unemployment_rate", "total_population", "median_income", "bachelors_pct",
+                "total_households", "construction_permits", "rental_vacancy_rate"]
+    line = lambda day, zhvi: f"Pacific,{day},{zhvi}" + ",1.0" * 8
+    head = ",".join(["division", "date", "zhvi", *measures])
+    (tmp_path / "part-0.csv").write_text("\n".join([head, line("2020-01-01", 111.0)]))
+    (tmp_path / "part-1.csv").write_text("\n".join(
+        [head, line("2020-01-01", 999.0), *[line(f"20{y}-01-01", 5.0) for y in range(21, 60)]]))
+    schema = "division string, date date, zhvi double, " + ", ".join(f"{m} double" for m in measures)
+    panel = spark.read.schema(schema).option("header", True).csv(str(tmp_path))
+    kept = model.preprocess_df(panel).where("date = '2020-01-01'").collect()
+    assert [r["zhvi"] for r in kept] == [111.0]
+
+
+def test_csv_fields_of_any_length(spark):
+    long = "x" * 100_000
+    lines = [(',"a","b"',), (f'"{long}",1',), ('"say ""hi"", then",2,',)]
+    got = [r[0] for r in spark.createDataFrame(lines, "line string").select(csv_fields("line")).collect()]
+    assert got == [[None, "a", "b"], [long, "1"], ['say "hi", then', "2", None]]
+
+
+def test_unreadable_input_fails(spark):
+    day = spark.createDataFrame([("39448",)], "d string").select(parse_date_strict("d", "month"))
+    with pytest.raises(Exception, match="not a month: 39448"):
+        day.collect()
+    # A made-up payload that was cut off on its way.
+    cut = spark.createDataFrame([("p/2012.json", "households", 2012, '[["NAME","state"],["Oh')],
+                                "path string, dataset string, year int, body string")
+    with pytest.raises(Exception, match="p/2012.json"):
+        payload_records(cut).collect()
 
 
 def test_wide_headers_and_melt(spark):

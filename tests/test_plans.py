@@ -6,6 +6,8 @@ import io
 import pytest
 
 from panelkit.plans import annual, clean, enrich
+from panelkit.sources.survey import member_fields
+from panelkit.sources.tables import read_table
 from panelkit.sources.files import read_workbooks
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -32,7 +34,9 @@ def test_filters_and_columns_reach_the_scans(spark, sf_dir):
     assert "EqualTo(region_name,United States)" in text
     assert "metro" not in text.split("ReadSchema")[1].split("\n")[0]
     survey = plan_text(annual.acs_features(spark, sf_dir))
-    assert "GreaterThan(line_no,0)" in survey and "EqualTo(line_no,0)" in survey
+    assert "GreaterThan(line_no,0)" in survey
+    headers = plan_text(member_fields(read_table(spark, sf_dir, "survey_lines")))
+    assert "EqualTo(line_no,0)" in headers
     assert "landed_at" not in "".join(l for l in survey.splitlines() if "ReadSchema" in l)
 
 
