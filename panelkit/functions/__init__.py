@@ -9,6 +9,7 @@ from panelkit.functions.text import (
     relabel_containing,
     safe_ratio,
     trim_ws,
+    written_number,
     zero_pad,
 )
 from panelkit.functions.dates import (
@@ -23,7 +24,7 @@ from panelkit.functions.csvline import csv_fields
 
 __all__ = [
     "DECIMAL_LITERAL", "decimal_number", "first_line_label", "is_decimal", "last_token",
-    "relabel_containing", "safe_ratio", "trim_ws", "zero_pad", "MONTH_ABBREVIATIONS",
+    "relabel_containing", "safe_ratio", "trim_ws", "written_number", "zero_pad", "MONTH_ABBREVIATIONS",
     "month_floor", "month_from_abbreviation", "month_text", "months_since",
     "parse_date_strict", "csv_fields",
 ]

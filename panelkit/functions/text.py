@@ -29,6 +29,12 @@ def decimal_number(c) -> Column:
     return F.when(c.rlike(DECIMAL_LITERAL), c.try_cast("double"))
 
 
+def written_number(c) -> Column:
+    """As ``decimal_number``, with an exponent allowed, as Spark writes large doubles (3.1E7)."""
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_LITERAL[:-1] + r"([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+
+
 def trim_ws(c) -> Column:
     """Remove leading and trailing white space, including tabs and line breaks."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

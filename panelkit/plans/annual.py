@@ -113,13 +113,16 @@ def value_quality_df(lines: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def division_year_features_df(spark: SparkSession, source_dir: str,
-                              lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+                              lo: int = FIRST_YEAR, hi: int = LAST_YEAR,
+                              geo: DataFrame | None = None) -> DataFrame:
     """The six features per division-year present in any source, nulls where absent.
 
+    ``geo`` replaces the state dimension; its ``division`` column decides what the
+    states are grouped into.
     The four sources are stacked and grouped once (one shuffle) instead of three
     full outer joins; each source has at most one row per key.
     """
-    geo = read_table(spark, source_dir, "geo_states")
+    geo = read_table(spark, source_dir, "geo_states") if geo is None else geo
     rows = read_table(spark, source_dir, "workbook_rows")
     payloads = read_table(spark, source_dir, "census_payloads")
     lines = read_table(spark, source_dir, "survey_lines")

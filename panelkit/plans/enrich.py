@@ -25,7 +25,7 @@ from panelkit.operators.rollup import collapse_duplicates
 from panelkit.plans import annual, clean
 from panelkit.session import run_dir
 from panelkit.sources.payloads import payload_rows, field
-from panelkit.sources.sinks import read_csv, write_csv
+from panelkit.sources.sinks import load_annual_feature, read_csv, validated_load, write_csv
 from panelkit.sources.survey import place_records
 from panelkit.sources.tables import read_home_values, read_table
 from panelkit.sources.wide import normalize_headers
@@ -42,20 +42,50 @@ PANEL_SCHEMA = T.StructType(
 
 # ---------------------------------------------------------------- transforms
 
-def filled_panel_df(spark: SparkSession, source_dir: str) -> DataFrame:
+def written_features_df(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The six annual features from written CSV tables, given as feature name -> path."""
+    missing = sorted(set(FEATURE_COLUMNS) - set(paths))
+    if missing:
+        raise ValueError(f"no written table is given for {missing}")
+    parts = [load_annual_feature(spark, paths[c], c, annual.FIRST_YEAR, annual.LAST_YEAR)
+             for c in FEATURE_COLUMNS]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    return stacked.groupBy("division", "year").agg(*[F.max(c).alias(c) for c in FEATURE_COLUMNS])
+
+
+def filled_panel_df(spark: SparkSession, source_dir: str, base_path: str | None = None,
+                    feature_paths: dict[str, str] | None = None) -> DataFrame:
     """The collapsed, bounded base panel with its annual features filled forward
-    (before incomplete rows are dropped)."""
-    base = clean.base_panel_df(*clean.load_clean_sources(spark, source_dir))
+    (before incomplete rows are dropped).
+
+    ``base_path`` and ``feature_paths`` name tables written by earlier jobs; what is
+    not given is built from the raw tables.
+    """
+    if base_path is None:
+        base = clean.base_panel_df(*clean.load_clean_sources(spark, source_dir))
+    else:
+        base = read_csv(spark, base_path, clean.BASE_PANEL_SCHEMA)
     collapsed = collapse_duplicates(base, ["division", "date"], BASE_VALUES)
     bounded = collapsed.filter(F.year("date").between(annual.FIRST_YEAR, annual.LAST_YEAR))
-    features = annual.division_year_features_df(spark, source_dir)
+    features = (annual.division_year_features_df(spark, source_dir) if feature_paths is None
+                else written_features_df(spark, feature_paths))
     joined = attach_annual(bounded, features)
     return forward_fill(joined, FEATURE_COLUMNS).select(*PANEL_COLUMNS)
 
 
-def enrich_panel_df(spark: SparkSession, source_dir: str) -> DataFrame:
+def enrich_panel_df(spark: SparkSession, source_dir: str, base_path: str | None = None,
+                    feature_paths: dict[str, str] | None = None) -> DataFrame:
     """One row per division-month with all six annual features (zhvi may be null)."""
-    return filled_panel_df(spark, source_dir).dropna(subset=FEATURE_COLUMNS)
+    return filled_panel_df(spark, source_dir, base_path, feature_paths).dropna(subset=FEATURE_COLUMNS)
+
+
+def model_ready_df(spark: SparkSession, source_dir: str, panel_path: str | None = None) -> DataFrame:
+    """The panel written at ``panel_path``, or without a path the panel built anew."""
+    if panel_path is None:
+        return enrich_panel_df(spark, source_dir)
+    return validated_load(spark, panel_path, PANEL_SCHEMA, PANEL_COLUMNS)
 
 
 def explore_panel_df(panel: DataFrame) -> DataFrame:
@@ -71,12 +101,14 @@ def explore_panel_df(panel: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def enrich_panel(spark: SparkSession, source_dir: str, output_dir: str | None = None
+def enrich_panel(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                 base_path: str | None = None, feature_paths: dict[str, str] | None = None
                  ) -> DataFrame:
     """Build the model-ready panel, write its 11 columns as CSV (replacing earlier
     output) and return the written table read back typed."""
     out = output_dir or run_dir(spark, "model_ready_panel")
-    write_csv(enrich_panel_df(spark, source_dir).orderBy("division", "date"), out)
+    panel = enrich_panel_df(spark, source_dir, base_path, feature_paths)
+    write_csv(panel.orderBy("division", "date"), out)
     return read_csv(spark, out, PANEL_SCHEMA)
 
 
@@ -154,8 +186,8 @@ def unmapped_geographies(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def explore_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore_panel_df(enrich_panel_df(spark, source_dir))
+def explore_panel(spark: SparkSession, source_dir: str, panel_path: str | None = None) -> DataFrame:
+    return explore_panel_df(model_ready_df(spark, source_dir, panel_path))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -26,27 +26,31 @@ DESCRIBED_DRIVERS = ["hpi", "permits_per_household"]
 DIVISION_DRIVER = "construction_permits"
 
 
-def _explore(spark: SparkSession, source_dir: str) -> DataFrame:
+def _explore(spark: SparkSession, source_dir: str, panel_path: str | None) -> DataFrame:
     """The exploration panel, materialised once so each statistic scans a small table."""
-    return checkpointed(enrich.explore_panel(spark, source_dir))
+    return checkpointed(enrich.explore_panel(spark, source_dir, panel_path))
 
 
-def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pearson_matrix(_explore(spark, source_dir), CORRELATION_COLUMNS)
+def correlation_matrix(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                       ) -> DataFrame:
+    return pearson_matrix(_explore(spark, source_dir, panel_path), CORRELATION_COLUMNS)
 
 
-def trend_fits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return line_fits(_explore(spark, source_dir), "zhvi", TREND_DRIVERS,
+def trend_fits(spark: SparkSession, source_dir: str, panel_path: str | None = None
+               ) -> DataFrame:
+    return line_fits(_explore(spark, source_dir, panel_path), "zhvi", TREND_DRIVERS,
                      ("n", "slope", "intercept", "r2"))
 
 
-def division_trend_fits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return grouped_line_fits(_explore(spark, source_dir), "division", "zhvi", DIVISION_DRIVER,
+def division_trend_fits(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                        ) -> DataFrame:
+    return grouped_line_fits(_explore(spark, source_dir, panel_path), "division", "zhvi", DIVISION_DRIVER,
                              ("n", "slope", "intercept", "r2"))
 
 
-def described_relations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return line_fits(_explore(spark, source_dir), "zhvi", DESCRIBED_DRIVERS,
+def described_relations(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                        ) -> DataFrame:
+    return line_fits(_explore(spark, source_dir, panel_path), "zhvi", DESCRIBED_DRIVERS,
                      ("n", "slope", "intercept", "r"))
 
 
@@ -64,12 +68,14 @@ def trend_points(panel: DataFrame) -> DataFrame:
     return out
 
 
-def trend_confidence_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return confidence_band(trend_points(_explore(spark, source_dir)))
+def trend_confidence_band(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                          ) -> DataFrame:
+    return confidence_band(trend_points(_explore(spark, source_dir, panel_path)))
 
 
-def division_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    panel = _explore(spark, source_dir)
+def division_series(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                    ) -> DataFrame:
+    panel = _explore(spark, source_dir, panel_path)
     return panel.groupBy("division", "date").agg(F.avg("zhvi").alias("zhvi"),
                                                  F.avg("price_to_income").alias("price_to_income"))
 

@@ -16,6 +16,8 @@ Jobs:
 * ``top_features``            the fifteen strongest features of each model
 * ``train_and_report``        the whole entry point over the written panel
 * ``lagged_target_weights`` / ``lagged_target_predictions``  least squares plus last month's value
+
+Every job can start from a written panel, ``panel_path``; without one it builds the panel.
 """
 
 from __future__ import annotations
@@ -145,8 +147,9 @@ def build_design(pre: DataFrame, rows: DataFrame | None = None, ratio: float = S
     return Design(names, div_internal, split, scaler, checkpointed(vec))
 
 
-def design_for_panel(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Design]:
-    pre = preprocess_df(enrich.enrich_panel_df(spark, source_dir))
+def design_for_panel(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                     ) -> tuple[DataFrame, Design]:
+    pre = preprocess_panel(spark, source_dir, panel_path)
     return pre, build_design(pre)
 
 
@@ -167,36 +170,42 @@ def weights_df(spark: SparkSession, design: Design, model) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs: preprocessing
 
-def preprocess_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return preprocess_df(enrich.enrich_panel_df(spark, source_dir))
+def preprocess_panel(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                     ) -> DataFrame:
+    return preprocess_df(enrich.model_ready_df(spark, source_dir, panel_path))
 
 
-def panel_period_domain(spark: SparkSession, source_dir: str) -> DataFrame:
-    return period_domain(preprocess_panel(spark, source_dir))
+def panel_period_domain(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                        ) -> DataFrame:
+    return period_domain(preprocess_panel(spark, source_dir, panel_path))
 
 
-def time_split_sides(spark: SparkSession, source_dir: str) -> DataFrame:
-    pre = preprocess_panel(spark, source_dir)
+def time_split_sides(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                     ) -> DataFrame:
+    pre = preprocess_panel(spark, source_dir, panel_path)
     split = chronological_cutoff(pre, SPLIT_RATIO)
     return tag_side(pre, split).select("division", "date", "side",
                                        F.lit(split.cutoff).alias("cutoff"))
 
 
-def one_hot_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    pre = preprocess_panel(spark, source_dir)
+def one_hot_features(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                     ) -> DataFrame:
+    pre = preprocess_panel(spark, source_dir, panel_path)
     _, div, mon = feature_list(pre)
     return long_form(pre, ["division", "date"], {i.name: i.expr() for i in div + mon}, "int")
 
 
-def design_matrix_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    names, _, _ = feature_list(preprocess_panel(spark, source_dir))
+def design_matrix_columns(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                          ) -> DataFrame:
+    names, _, _ = feature_list(preprocess_panel(spark, source_dir, panel_path))
     schema = T.StructType([T.StructField("position", T.IntegerType()),
                            T.StructField("feature", T.StringType())])
     return spark.createDataFrame(list(enumerate(names, start=1)), schema)
 
 
-def scaler_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, design = design_for_panel(spark, source_dir)
+def scaler_statistics(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                      ) -> DataFrame:
+    _, design = design_for_panel(spark, source_dir, panel_path)
     schema = T.StructType([T.StructField("feature", T.StringType()),
                            T.StructField("mean", T.DoubleType()),
                            T.StructField("std", T.DoubleType()),
@@ -205,8 +214,9 @@ def scaler_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def scaled_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, design = design_for_panel(spark, source_dir)
+def scaled_features(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                    ) -> DataFrame:
+    _, design = design_for_panel(spark, source_dir, panel_path)
     return long_form(design.rows, ["division", "date", "side"],
                      {n: F.col(f"s{i}") for i, n in enumerate(design.names)}).select(
         "division", "date", "feature", "side", "value")
@@ -214,34 +224,40 @@ def scaled_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs: models
 
-def _model_result(spark, source_dir, config: ModelConfig):
-    _, design = design_for_panel(spark, source_dir)
+def _model_result(spark, source_dir, panel_path, config: ModelConfig):
+    _, design = design_for_panel(spark, source_dir, panel_path)
     model = fit(design.train, TARGET, config)
     return design, model
 
 
-def linear_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return predictions_df(*_model_result(spark, source_dir, DEFAULT_MODELS[0]))
+def linear_predictions(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                       ) -> DataFrame:
+    return predictions_df(*_model_result(spark, source_dir, panel_path, DEFAULT_MODELS[0]))
 
 
-def ridge_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return predictions_df(*_model_result(spark, source_dir, DEFAULT_MODELS[1]))
+def ridge_predictions(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                      ) -> DataFrame:
+    return predictions_df(*_model_result(spark, source_dir, panel_path, DEFAULT_MODELS[1]))
 
 
-def forest_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return predictions_df(*_model_result(spark, source_dir, DEFAULT_MODELS[2]))
+def forest_predictions(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                       ) -> DataFrame:
+    return predictions_df(*_model_result(spark, source_dir, panel_path, DEFAULT_MODELS[2]))
 
 
-def linear_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weights_df(spark, *_model_result(spark, source_dir, DEFAULT_MODELS[0]))
+def linear_weights(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                   ) -> DataFrame:
+    return weights_df(spark, *_model_result(spark, source_dir, panel_path, DEFAULT_MODELS[0]))
 
 
-def ridge_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weights_df(spark, *_model_result(spark, source_dir, DEFAULT_MODELS[1]))
+def ridge_weights(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                  ) -> DataFrame:
+    return weights_df(spark, *_model_result(spark, source_dir, panel_path, DEFAULT_MODELS[1]))
 
 
-def forest_importances(spark: SparkSession, source_dir: str) -> DataFrame:
-    design, model = _model_result(spark, source_dir, DEFAULT_MODELS[2])
+def forest_importances(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                       ) -> DataFrame:
+    design, model = _model_result(spark, source_dir, panel_path, DEFAULT_MODELS[2])
     table = spark.createDataFrame(weights(model, design.names), WEIGHTS_SCHEMA)
     return ranked(table, by_magnitude=False)
 
@@ -273,16 +289,17 @@ def compare_models(spark: SparkSession, design: Design,
     return Comparison(pred, w, regression_metrics(pred, by=["model"]))
 
 
-def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, design = design_for_panel(spark, source_dir)
+def model_metrics(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                  ) -> DataFrame:
+    _, design = design_for_panel(spark, source_dir, panel_path)
     cmp = compare_models(spark, design, DEFAULT_MODELS[:2])
     return cmp.metrics.select("model", "mae", "rmse", "r2")
 
 
-def model_predictions(spark: SparkSession, source_dir: str, output_dir: str | None = None
-                      ) -> DataFrame:
+def model_predictions(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                      panel_path: str | None = None) -> DataFrame:
     """All three prediction sets; each written as its own CSV folder per model."""
-    _, design = design_for_panel(spark, source_dir)
+    _, design = design_for_panel(spark, source_dir, panel_path)
     cmp = compare_models(spark, design)
     out = output_dir or run_dir(spark, "predictions")
     write_csv(cmp.predictions.orderBy("model", "date", "division_name"), out,
@@ -291,8 +308,9 @@ def model_predictions(spark: SparkSession, source_dir: str, output_dir: str | No
                                   "predicted_zhvi")
 
 
-def top_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, design = design_for_panel(spark, source_dir)
+def top_features(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                 ) -> DataFrame:
+    _, design = design_for_panel(spark, source_dir, panel_path)
     cmp = compare_models(spark, design)
     return (cmp.weights.filter(F.col("rank") <= TOP_K)
             .select("model", "rank", "feature", "value"))
@@ -325,21 +343,24 @@ def train_and_report(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 # ---------------------------------------------------------------- jobs: lagged target
 
-def _lagged_design(spark: SparkSession, source_dir: str) -> tuple[Design, object]:
-    pre = preprocess_panel(spark, source_dir)
+def _lagged_design(spark: SparkSession, source_dir: str, panel_path: str | None
+                   ) -> tuple[Design, object]:
+    pre = preprocess_panel(spark, source_dir, panel_path)
     lagged = group_lag(pre, {"zhvi_lag1": TARGET})
     rows = lagged.filter(F.col(TARGET).isNotNull() & F.col("zhvi_lag1").isNotNull())
     design = build_design(pre, rows, extra=["zhvi_lag1"])
     return design, fit(design.train, TARGET, DEFAULT_MODELS[0])
 
 
-def lagged_target_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    design, model = _lagged_design(spark, source_dir)
+def lagged_target_weights(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                          ) -> DataFrame:
+    design, model = _lagged_design(spark, source_dir, panel_path)
     return weights_df(spark, design, model)
 
 
-def lagged_target_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return predictions_df(*_lagged_design(spark, source_dir))
+def lagged_target_predictions(spark: SparkSession, source_dir: str, panel_path: str | None = None
+                              ) -> DataFrame:
+    return predictions_df(*_lagged_design(spark, source_dir, panel_path))
 
 
 # ---------------------------------------------------------------- reference SQL

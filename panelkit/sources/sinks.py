@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.functions import decimal_number, trim_ws
+from panelkit.functions import trim_ws, written_number
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -68,8 +68,8 @@ def load_annual_feature(spark: SparkSession, path: str, value_col: str,
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}; write them or rename its header")
     typed = raw.select(trim_ws("division").alias("division"),
-                       decimal_number(trim_ws("year")).alias("_year"),
-                       decimal_number(trim_ws(value_col)).alias(value_col))
+                       written_number(trim_ws("year")).alias("_year"),
+                       written_number(trim_ws(value_col)).alias(value_col))
     return (typed.filter(F.col("division").isNotNull() & (F.col("division") != "")
                          & F.col("_year").isNotNull() & F.col(value_col).isNotNull())
             .withColumn("year", F.col("_year").cast("int"))

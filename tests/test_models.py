@@ -151,6 +151,6 @@ def test_train_and_report_fails_on_missing_panel_and_columns(spark, tmp_path):
                           ).write.option("header", True).csv(bad)
     with pytest.raises(ValueError, match="hpi"):
         model.train_and_report(spark, src, output_dir=str(tmp_path / "b"), panel_path=bad)
-    with pytest.raises(ValueError, match="unsupported model type"):
+    with pytest.raises(ValueError, match="none of linear, ridge, rf"):
         model.train_and_report(spark, src, output_dir=str(tmp_path / "c"), panel_path=bad,
                                configs=(model.ModelConfig("Lasso", "lasso"),))
