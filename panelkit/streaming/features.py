@@ -5,8 +5,8 @@
 * survey payloads: housing-unit-weighted vacancy rate and household totals.
 
 Both keep weighted means as two additive sums (value x weight, weight), so the
-partial of each micro-batch merges exactly with the earlier ones. A member or
-payload lands whole in one file, so a batch always holds a member's header.
+partial of each micro-batch merges exactly with the earlier ones. The lines of a
+member may land in several files: lines wait until their member's header has come.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.plans import annual
-from panelkit.sources.survey import place_records
+from panelkit.sources.survey import member_year, place_records
 from panelkit.sources.tables import CENSUS_PAYLOADS, SURVEY_LINES
-from panelkit.streaming.incremental import landed_stream, run_incremental, sum_partials
+from panelkit.streaming.incremental import FILES_PER_BATCH, landed_stream, run_incremental, sum_partials
 
 _SURVEY_SUMS = ["total_population", "income_weighted", "income_weight",
                 "bachelors_weighted", "bachelors_weight"]
@@ -43,6 +43,21 @@ def survey_partials(geo: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return run
 
 
+def hold_headless(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines to count now, lines to keep) of the counted members.
+
+    Kept are the lines whose member has no header yet, and one header per member for the
+    lines that land later. Headers give no record, so none counts twice.
+    """
+    member = ["archive", "member"]
+    counted = lines.filter(member_year("member").isNotNull())
+    headers = counted.filter(F.col("line_no") == 0).dropDuplicates(member)
+    records = counted.filter(F.col("line_no") > 0)
+    known = headers.select(*member)
+    return (headers.unionByName(records.join(known, member, "left_semi").select(*lines.columns)),
+            headers.unionByName(records.join(known, member, "left_anti").select(*lines.columns)))
+
+
 def survey_finish(parts: DataFrame) -> DataFrame:
     s = sum_partials(parts, ["division", "year"], _SURVEY_SUMS)
     return s.select("division", "year", "total_population",
@@ -51,11 +66,12 @@ def survey_finish(parts: DataFrame) -> DataFrame:
 
 
 def survey_feature_stream(spark: SparkSession, landing: str, geo: DataFrame,
-                          state_dir: str, output_dir: str) -> None:
+                          state_dir: str, output_dir: str,
+                          files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every survey-line file landed under ``landing`` not yet processed."""
-    run_incremental(spark, landed_stream(spark, landing, SURVEY_LINES),
+    run_incremental(spark, landed_stream(spark, landing, SURVEY_LINES, files_per_batch),
                     survey_partials(geo), survey_finish, ["division", "year"], _SURVEY_SUMS,
-                    state_dir, output_dir)
+                    state_dir, output_dir, hold_headless)
 
 
 def payload_partials(geo: DataFrame) -> Callable[[DataFrame], DataFrame]:

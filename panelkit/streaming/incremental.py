@@ -19,7 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batch_id long, sums_path string, output_path string"
+COMMIT_SCHEMA = "batch_id long, sums_path string, output_path string, held_path string"
+# Most files that one micro-batch takes; a longer backlog takes several batches.
+FILES_PER_BATCH = 1000
 
 
 def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -32,8 +34,8 @@ def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
         return None
 
 
-def committed(spark: SparkSession, state_dir: str) -> list[tuple[int, str, str]]:
-    """(batch_id, sums_path, output_path) of every committed batch, in order.
+def committed(spark: SparkSession, state_dir: str) -> list[tuple[int, str, str, str | None]]:
+    """(batch_id, sums_path, output_path, held_path) of every committed batch, in order.
 
     One row per micro-batch: the log grows with the number of batches, not rows.
     """
@@ -55,20 +57,29 @@ def run_incremental(spark: SparkSession, stream: DataFrame,
                     partials: Callable[[DataFrame], DataFrame],
                     finish: Callable[[DataFrame], DataFrame],
                     keys: list[str], sums: list[str],
-                    state_dir: str, output_dir: str) -> None:
+                    state_dir: str, output_dir: str,
+                    hold: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None) -> None:
     """Run ``stream`` to the end of the available input, keeping the table current.
 
     ``partials`` turns one batch into additive sums (``sums`` per ``keys``);
-    ``finish`` turns the running sums into the current table.
+    ``finish`` turns the running sums into the current table. ``hold`` splits the rows
+    into those to count now and those that the next batch gets again.
     """
     # The log is read once per run; batches of one run commit in order, so the
     # in-memory copy stays current. A restart reads the log afresh.
     done = committed(spark, state_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if any(b == batch_id for b, _, _ in done):
+        if any(b == batch_id for b, *_ in done):
             return
         tag = f"b{batch_id:010d}-{uuid.uuid4().hex}"
+        held_path = None
+        if hold is not None:
+            if done and done[-1][3]:
+                batch = batch.unionByName(spark.read.schema(batch.schema).parquet(done[-1][3]))
+            batch, held = hold(batch)
+            held_path = f"{state_dir}/held/{tag}"
+            held.write.parquet(held_path)
         part = partials(batch)
         if done:
             part = spark.read.parquet(done[-1][1]).unionByName(part)
@@ -76,9 +87,9 @@ def run_incremental(spark: SparkSession, stream: DataFrame,
         sum_partials(part, keys, sums).write.parquet(sums_path)
         out_path = f"{output_dir}/{tag}"
         finish(spark.read.parquet(sums_path)).write.parquet(out_path)
-        (spark.createDataFrame([(batch_id, sums_path, out_path)], COMMIT_SCHEMA)
+        (spark.createDataFrame([(batch_id, sums_path, out_path, held_path)], COMMIT_SCHEMA)
          .coalesce(1).write.json(f"{state_dir}/commits/{tag}"))
-        done.append((batch_id, sums_path, out_path))
+        done.append((batch_id, sums_path, out_path, held_path))
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -88,7 +99,7 @@ def run_incremental(spark: SparkSession, stream: DataFrame,
         raise RuntimeError(str(query.exception()))
 
 
-def landed_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1
+def landed_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = FILES_PER_BATCH
                   ) -> DataFrame:
     """Parquet files under ``landing`` as a stream, oldest file first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
