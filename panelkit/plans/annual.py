@@ -35,6 +35,7 @@ PERMITS_BOOK = "building_permits_by_state.xlsx"
 FIRST_YEAR, LAST_YEAR = 2010, 2024
 FEATURE_COLUMNS = ["total_population", "median_income", "bachelors_pct",
                    "total_households", "construction_permits", "rental_vacancy_rate"]
+SURVEY_FEATURES = FEATURE_COLUMNS[:3]
 
 
 # ---------------------------------------------------------------- transforms

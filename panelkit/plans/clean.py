@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from panelkit.operators.geo import NATIONAL_LABEL, attach_division
 from panelkit.operators.panel import rows_by_key_count
 from panelkit.session import run_dir
+from panelkit.sources.files import read_workbooks
 from panelkit.sources.sinks import write_csv, read_csv
 from panelkit.plans.sqlparts import num
 from panelkit.sources.tables import read_home_values, read_table
@@ -145,6 +146,11 @@ def hpi_division_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return hpi_division_monthly_df(read_table(spark, source_dir, "workbook_rows"))
 
 
+def price_index_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(book, date, division, hpi) from every price-index spreadsheet under ``folder``."""
+    return melt_series_sheet(read_workbooks(spark, folder), header_row=3, value_name="hpi", keep=("book",))
+
+
 def unemployment_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return unemployment_monthly_df(read_table(spark, source_dir, "workbook_rows"))
 

@@ -42,13 +42,19 @@ PANEL_SCHEMA = T.StructType(
 
 # ---------------------------------------------------------------- transforms
 
-def written_features_df(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The six annual features from written CSV tables, given as feature name -> path."""
-    missing = sorted(set(FEATURE_COLUMNS) - set(paths))
-    if missing:
+def written_features_df(spark: SparkSession, source_dir: str, paths: dict[str, str]) -> DataFrame:
+    """The six annual features from written CSV tables, given as feature name -> path.
+
+    The three survey features may be left out together; the survey lines then give them.
+    """
+    missing = [c for c in FEATURE_COLUMNS if c not in paths]
+    parts = [load_annual_feature(spark, path, c, annual.FIRST_YEAR, annual.LAST_YEAR)
+             for c, path in paths.items()]
+    if missing == annual.SURVEY_FEATURES:
+        parts.append(annual.acs_features(spark, source_dir)
+                     .filter(F.col("year").between(annual.FIRST_YEAR, annual.LAST_YEAR)))
+    elif missing:
         raise ValueError(f"no written table is given for {missing}")
-    parts = [load_annual_feature(spark, paths[c], c, annual.FIRST_YEAR, annual.LAST_YEAR)
-             for c in FEATURE_COLUMNS]
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p, allowMissingColumns=True)
@@ -66,11 +72,11 @@ def filled_panel_df(spark: SparkSession, source_dir: str, base_path: str | None
     if base_path is None:
         base = clean.base_panel_df(*clean.load_clean_sources(spark, source_dir))
     else:
-        base = read_csv(spark, base_path, clean.BASE_PANEL_SCHEMA)
+        base = validated_load(spark, base_path, clean.BASE_PANEL_SCHEMA, clean.BASE_PANEL_SCHEMA.names)
     collapsed = collapse_duplicates(base, ["division", "date"], BASE_VALUES)
     bounded = collapsed.filter(F.year("date").between(annual.FIRST_YEAR, annual.LAST_YEAR))
     features = (annual.division_year_features_df(spark, source_dir) if feature_paths is None
-                else written_features_df(spark, feature_paths))
+                else written_features_df(spark, source_dir, feature_paths))
     joined = attach_annual(bounded, features)
     return forward_fill(joined, FEATURE_COLUMNS).select(*PANEL_COLUMNS)
 

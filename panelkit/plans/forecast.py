@@ -3,17 +3,23 @@
 Jobs:
 
 * ``forecast_next_month``      three models of the next month's value from this month's measures
+* ``forecast_backtest``        the same forecast refitted for every month, with its errors
+* ``home_value_drivers``       how much the forecast worsens without each driver
 * ``feature_selection_lasso``  the features that an L1-penalised fit keeps
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.features import chronological_cutoff, fit_scaler
 from panelkit.operators.models import DEFAULT_MODELS, ForestParams, assemble, fit, ranked, regression_metrics, weights
+from panelkit.operators.moments import dot, products, solve
 from panelkit.plans.model import (NUMERIC_FEATURES, SPLIT_RATIO, TARGET, WEIGHTS_SCHEMA, Design,
                                   design_for_panel, feature_list, preprocess_panel)
 from panelkit.session import checkpointed, run_dir
@@ -22,6 +28,8 @@ from panelkit.sources.sinks import write_csv
 FORECASTS = dict(zip(("linear_zhvi", "ridge_zhvi", "forest_zhvi"), DEFAULT_MODELS))
 # Share of the smallest penalty that drops every feature.
 PENALTY_SHARE = 0.01
+DRIVERS = [TARGET, *NUMERIC_FEATURES, "time_index", "division", "month"]
+WHOLE_MODEL = ""
 
 
 # ---------------------------------------------------------------- transforms
@@ -39,33 +47,110 @@ def forecast_rows(pre: DataFrame) -> DataFrame:
             .join(later, ["division", "forecast_month"], "left"))
 
 
-def forecast_df(pre: DataFrame, forest: ForestParams = ForestParams()) -> DataFrame:
-    """(division, forecast_month, actual_zhvi, one column per model) from the cut-off on.
+@dataclass
+class ForecastInput:
+    """Rows that each forecast the month after their own.
 
-    Models and scaling see only rows whose forecast month lies before the cut-off.
+    ``rows`` holds division, forecast_month, actual_zhvi and the features f0..fN, scaled
+    on the train rows; ``drivers`` names what each feature stands for. Train rows have a
+    known value and a forecast month before the cut-off.
     """
+    cutoff: dt.date
+    drivers: list[str]
+    rows: DataFrame
+
+    @property
+    def features(self) -> list[str]:
+        return [f"f{i}" for i in range(len(self.drivers))]
+
+    @property
+    def known(self) -> DataFrame:
+        return self.rows.filter(F.col("actual_zhvi").isNotNull())
+
+    @property
+    def train(self) -> DataFrame:
+        return self.known.filter(F.col("forecast_month") < F.lit(self.cutoff))
+
+    def predicted(self, weights: Column) -> Column:
+        """The forecast by an array of an intercept and one weight per feature."""
+        return dot(F.array(F.lit(1.0), *self.features), weights)
+
+
+def forecast_input(pre: DataFrame) -> ForecastInput:
+    """Features of the preprocessed panel plus this month's home value, scaled."""
     cutoff = chronological_cutoff(pre, SPLIT_RATIO).cutoff
     _, division, month = feature_list(pre)
-    values = ([F.col(c) for c in NUMERIC_FEATURES + ["time_index"]]
-              + [i.expr() for i in division + month] + [F.col(TARGET)])
-    names = [f"f{i}" for i in range(len(values))]
-    rows = forecast_rows(pre).select("division", "forecast_month", "actual_zhvi",
-                                     *[v.cast("double").alias(n) for v, n in zip(values, names)])
-    past = F.col("forecast_month") < F.lit(cutoff)
-    train = past & F.col("actual_zhvi").isNotNull()
-    if rows.filter(train).isEmpty():
+    plain = NUMERIC_FEATURES + ["time_index"]
+    drivers = plain + ["division"] * len(division) + ["month"] * len(month) + [TARGET]
+    values = [F.col(c) for c in plain] + [i.expr() for i in division + month] + [F.col(TARGET)]
+    raw = ForecastInput(cutoff, drivers, forecast_rows(pre).select(
+        "division", "forecast_month", "actual_zhvi",
+        *[v.cast("double").alias(f"f{i}") for i, v in enumerate(values)]))
+    if raw.train.isEmpty():
         raise ValueError("no month before the cut-off has a known next month")
-    scaler = fit_scaler(rows.filter(train), names)
-    scaled = rows.select("division", "forecast_month", "actual_zhvi",
-                         *[scaler.scaled(n).alias(n) for n in names])
-    ready = checkpointed(assemble(scaled, names).drop(*names))
-    out = ready.filter(~past)
+    scaler = fit_scaler(raw.train, raw.features)
+    return ForecastInput(cutoff, drivers, checkpointed(raw.rows.select(
+        "division", "forecast_month", "actual_zhvi",
+        *[scaler.scaled(n).alias(n) for n in raw.features])))
+
+
+def forecast_df(pre: DataFrame, forest: ForestParams = ForestParams()) -> DataFrame:
+    """(division, forecast_month, actual_zhvi, one column per model) from the cut-off on.
+
+    Models and scaling see only rows whose forecast month lies before the cut-off.
+    """
+    data = forecast_input(pre)
+    train = assemble(data.train, data.features).drop(*data.features)
+    out = assemble(data.rows.filter(F.col("forecast_month") >= F.lit(data.cutoff)), data.features)
     for column, config in FORECASTS.items():
-        model = fit(ready.filter(train), "actual_zhvi", config, forest)
-        out = model.setPredictionCol(column).transform(out)
+        out = fit(train, "actual_zhvi", config, forest).setPredictionCol(column).transform(out)
     return out.select("division", "forecast_month", "actual_zhvi", *FORECASTS)
 
 
+def driver_errors_df(pre: DataFrame) -> DataFrame:
+    """Errors of the least-squares forecast without each driver, worst first.
+
+    All fits come from one pass over the train rows. A driver that gives no feature, as
+    with a single division, leaves the forecast as it is.
+    """
+    data = forecast_input(pre)
+    total = products(data.train, [F.lit(1.0), *map(F.col, data.features), F.col("actual_zhvi")])[True]
+    fits = [F.struct(F.lit(driver).alias("driver"), F.array(*map(F.lit, solve(
+        total, without={i for i, d in enumerate(data.drivers) if d == driver}))).alias("weights"))
+        for driver in [WHOLE_MODEL, *DRIVERS]]
+    test = data.known.filter(F.col("forecast_month") >= F.lit(data.cutoff))
+    scored = test.withColumn("fit", F.explode(F.array(*fits))).select(
+        "fit.driver", "actual_zhvi", data.predicted(F.col("fit.weights")).alias("predicted_zhvi"))
+    errors = checkpointed(regression_metrics(scored, by=["driver"]))
+    whole = errors.filter(F.col("driver") == WHOLE_MODEL).first()
+    full = F.lit(whole.rmse if whole else None).cast("double")
+    return ranked(errors.filter(F.col("driver") != WHOLE_MODEL), "rmse", "driver").select(
+        "driver", "mae", "rmse", full.alias("full_rmse"), (F.col("rmse") > full).alias("improves"), "rank")
+
+
+def backtest_df(pre: DataFrame) -> DataFrame:
+    """(model, forecast_month, divisions, mae, rmse) of models refitted for every month.
+
+    The products of the columns are summed once per month; each month's models are solved
+    from the sums of all months before it.
+    """
+    data = forecast_input(pre)
+    monthly = products(data.known, [F.lit(1.0), *map(F.col, data.features), F.col("actual_zhvi")],
+                       by="forecast_month")
+    earlier, fits = 0.0, []
+    for month in sorted(monthly):
+        if month >= data.cutoff:
+            fits += [(m.name, month, solve(earlier, m.alpha or 0.0)) for m in DEFAULT_MODELS[:2]]
+        earlier = earlier + monthly[month]
+    models = pre.sparkSession.createDataFrame(
+        fits, "model string, forecast_month date, weights array<double>")
+    error = data.predicted(F.col("weights")) - F.col("actual_zhvi")
+    return (data.known.join(models, "forecast_month").withColumn("error", error)
+            .groupBy("model", "forecast_month")
+            .agg(F.count(F.lit(1)).alias("divisions"), F.avg(F.abs("error")).alias("mae"),
+                 F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse")))
+
+
 def lasso_weights(design: Design, share: float = PENALTY_SHARE) -> list[tuple[str, float]]:
     """(feature, weight) of least squares with an L1 penalty on the scaled train rows.
 
@@ -101,6 +186,16 @@ def forecast_next_month(spark: SparkSession, source_dir: str, output_dir: str |
     return found
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str, panel_path: str | None = None) -> DataFrame:
+    """Errors of the next-month forecast, refitted every month on what was known by then."""
+    return backtest_df(preprocess_panel(spark, source_dir, panel_path))
+
+
+def home_value_drivers(spark: SparkSession, source_dir: str, panel_path: str | None = None) -> DataFrame:
+    """Drivers of home value, ranked by the forecast's error without them."""
+    return driver_errors_df(preprocess_panel(spark, source_dir, panel_path))
+
+
 def feature_selection_lasso(spark: SparkSession, source_dir: str, panel_path: str | None = None,
                             share: float = PENALTY_SHARE) -> DataFrame:
     """(feature, weight, kept, rank): which features an L1-penalised fit keeps."""

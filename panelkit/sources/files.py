@@ -30,6 +30,10 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
+# Built-in number formats that show a calendar date.
+DATE_FORMATS = {14, 15, 16, 17, 22}
+# Parts of a number format that are literal text, colours, locales or fill characters.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]|[_*].')
 
 
 def column_index(letters: str) -> int:
@@ -44,6 +48,38 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
 
 
+def shows_date(code: str) -> bool:
+    """Whether a number format shows a calendar date, not just a number or a time."""
+    letters = set(_FORMAT_TEXT.sub("", code.lower().replace("general", "")))
+    return bool(letters & set("dy")) or ("m" in letters and not letters & set("hs"))
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles under which a number is a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    own = {int(f.get("numFmtId")): shows_date(f.get("formatCode", ""))
+           for f in root.findall("m:numFmts/m:numFmt", _NS)}
+    ids = [int(xf.get("numFmtId", 0)) for xf in root.findall("m:cellXfs/m:xf", _NS)]
+    return {i for i, n in enumerate(ids) if own.get(n, n in DATE_FORMATS)}
+
+
+def date_text(days: str, from_1904: bool) -> str:
+    """``YYYY-MM-DD``, with the time if there is one, of a spreadsheet's day count.
+
+    Day 0 is 1904-01-01 in one date system. In the other, day 1 is 1900-01-01 and day 60
+    is a 29 February 1900 that never was; it is read as the day before.
+    """
+    count = float(days)
+    if from_1904:
+        origin = dt.datetime(1904, 1, 1)
+    else:
+        origin = dt.datetime(1899, 12, 31) if count < 60 else dt.datetime(1899, 12, 30)
+    moment = origin + dt.timedelta(seconds=round(count * 86_400))
+    return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(" ")
+
+
 def _sheet_paths(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     """(sheet name, member path) in workbook order."""
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
@@ -61,9 +97,13 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, str, int, li
     """Rows of every sheet of one ``.xlsx`` file: (book, sheet, row_no, cells).
 
     Cells are texts left to right; a blank cell is None. Shared and inline
-    strings are resolved; numbers keep the text stored in the file.
+    strings are resolved; numbers keep the text stored in the file, and a number whose
+    format shows a date becomes ``YYYY-MM-DD`` text.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        dates = _date_styles(zf)
+        settings = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
@@ -90,6 +130,8 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, str, int, li
                         value = None
                     elif kind == "s":
                         value = shared[int(v.text)]
+                    elif kind == "n" and int(c.get("s", 0)) in dates:
+                        value = date_text(v.text, from_1904)
                     else:
                         value = v.text
                     cells.append(value)

@@ -27,22 +27,31 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .schema(schema).csv(path))
 
 
-def validated_load(spark: SparkSession, path: str, schema: T.StructType,
-                   required: list[str]) -> DataFrame:
-    """Read a written panel, failing on a missing path or missing required columns.
+def checked_header(spark: SparkSession, path: str, required: list[str]) -> list[str]:
+    """Column names of a written table.
 
-    Raises FileNotFoundError when nothing is at ``path`` and ValueError naming
-    the absent columns; extra columns are allowed and read as text.
+    Raises FileNotFoundError when nothing is at ``path`` and ValueError naming the
+    ``required`` columns that are absent.
     """
     try:
         header = spark.read.option("header", True).csv(path).columns
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise FileNotFoundError(f"no panel has been written to {path}; run the features stage first") from exc
+            raise FileNotFoundError(f"no table has been written to {path}; run the stage before this one first") from exc
         raise
     missing = sorted(set(required) - set(header))
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}; write them or rename its header")
+    return header
+
+
+def validated_load(spark: SparkSession, path: str, schema: T.StructType,
+                   required: list[str]) -> DataFrame:
+    """Read a written panel by its column names, failing as ``checked_header`` does.
+
+    Extra columns are allowed and read as text.
+    """
+    header = checked_header(spark, path, required)
     declared = {f.name: f for f in schema.fields}
     fields = [declared.get(c, T.StructField(c, T.StringType())) for c in header]
     return read_csv(spark, path, T.StructType(fields))
@@ -63,10 +72,8 @@ def load_annual_feature(spark: SparkSession, path: str, value_col: str,
     (the year is truncated to an integer), the division must be present, and
     only years ``first_year`` to ``last_year`` are kept.
     """
+    checked_header(spark, path, ["division", "year", value_col])
     raw = spark.read.option("header", True).csv(path)
-    missing = sorted({"year", "division", value_col} - set(raw.columns))
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; write them or rename its header")
     typed = raw.select(trim_ws("division").alias("division"),
                        written_number(trim_ws("year")).alias("_year"),
                        written_number(trim_ws(value_col)).alias(value_col))

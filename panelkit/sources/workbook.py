@@ -51,9 +51,12 @@ def hpi_series_labels(rows: DataFrame, header_row: int = 3, date_header: str = "
 
 
 def melt_series_sheet(rows: DataFrame, header_row: int = 3, date_header: str = "Month",
-                      value_name: str = "hpi", national_tag: str = "USA") -> DataFrame:
+                      value_name: str = "hpi", national_tag: str = "USA",
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """(date, division, value) from a sheet with a date column and one column per series.
 
+    ``keep`` adds ``book`` or ``sheet`` in front, to tell several sheets apart.
+
     Blank or non-numeric cells give no row; a date cell that is not a date fails
     the job; two series with one label both give rows.
     """
@@ -63,7 +66,7 @@ def melt_series_sheet(rows: DataFrame, header_row: int = 3, date_header: str = "
     labels = hpi_series_labels(rows, header_row, date_header, national_tag).select(
         "book", "sheet", "pos", "label")
     data = (rows.filter(F.col("row_no") > header_row)
-            .join(F.broadcast(date_pos), ["book", "sheet"])
+            .join(date_pos, ["book", "sheet"])
             .withColumn("date_cell", F.try_element_at("cells", F.col("date_pos") + 1))
             .filter(F.col("date_cell").isNotNull())
             .withColumn("date", month_floor(parse_date_strict("date_cell", "month")))
@@ -71,7 +74,7 @@ def melt_series_sheet(rows: DataFrame, header_row: int = 3, date_header: str = "
     return (data.join(labels, ["book", "sheet", "pos"])
             .withColumn(value_name, decimal_number("cell"))
             .filter(F.col(value_name).isNotNull())
-            .select("date", F.col("label").alias("division"), value_name))
+            .select(*keep, "date", F.col("label").alias("division"), value_name))
 
 
 def melt_month_grid(rows: DataFrame, header_row: int = 11, year_header: str = "Year",
@@ -86,12 +89,12 @@ def melt_month_grid(rows: DataFrame, header_row: int = 11, year_header: str = "Y
     months = (head.withColumn("month", month_from_abbreviation("header"))
               .filter(F.col("month").isNotNull()).select("book", "sheet", "pos", "month"))
     data = (rows.filter(F.col("row_no") > header_row)
-            .join(F.broadcast(year_pos), ["book", "sheet"])
+            .join(year_pos, ["book", "sheet"])
             .withColumn("year", decimal_number(
                 F.try_element_at("cells", F.col("year_pos") + 1)).cast("int"))
             .filter(F.col("year").isNotNull())
             .select("book", "sheet", "year", F.posexplode("cells").alias("pos", "cell")))
-    return (data.join(F.broadcast(months), ["book", "sheet", "pos"])
+    return (data.join(months, ["book", "sheet", "pos"])
             .withColumn(value_name, decimal_number("cell"))
             .filter(F.col(value_name).isNotNull())
             .select(F.make_date("year", "month", F.lit(1)).alias("date"), value_name))

@@ -1,4 +1,4 @@
-"""Next-month forecasts, driver selection and the metro panel."""
+"""Forecasts, driver selection and the metro panel."""
 
 import datetime as dt
 import os
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, duck
-from panelkit.plans import annual, clean, enrich, forecast, metro, model
+from panelkit.plans import annual, clean, enrich, forecast, metro, metro_forecast, model
 
 
 def _month(i):
@@ -116,3 +116,69 @@ def test_jobs_start_from_written_tables(spark, tmp_path):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x[:2] == y[:2] and x[2:] == pytest.approx(y[2:], rel=1e-12)
+
+
+def _scaled_fit(train, test, y, penalty):
+    """Predictions of ridge or least squares on standardised columns, solved directly."""
+    mean, std = train.mean(0), train.std(0)
+    std = np.where(std < 1e-9, 1.0, std)
+    x = (train - mean) / std
+    rows = np.vstack([x, np.sqrt(penalty) * np.eye(x.shape[1])])
+    b = np.linalg.lstsq(rows, np.concatenate([y - y.mean(), np.zeros(x.shape[1])]), rcond=None)[0]
+    return y.mean() + (test - mean) / std @ b
+
+
+def test_metro_forecast_is_ridge_with_an_indicator_per_metro(spark):
+    # Made-up metros: 3 begins after the cut-off, 5 has a gap, 7 lacks a measure in one month.
+    rng = np.random.default_rng(11)
+    rows = [(m, f"Metro {m}", _month(i), 1000.0 * m + 7 * i + float(rng.normal(0, 20)),
+             *map(float, rng.normal(50 + m, 5, 8)))
+            for m in (2, 3, 5, 7, 9) for i in range(50)
+            if not (m == 3 and i < 42) and (m, i) != (5, 17)]
+    rows = [(*r[:4], None, *r[5:]) if (r[0], r[2]) == (7, _month(9)) else r for r in rows]
+    panel = spark.createDataFrame(rows, "region_id long, region_name string, date date, zhvi double, "
+                                  + ", ".join(f"{c} double" for c in model.NUMERIC_FEATURES))
+    got = {(r.region_id, r.forecast_month): r for r in metro_forecast.metro_forecast_df(panel).collect()}
+
+    place = {_month(i): i for i in range(60)}
+    full = [r for r in rows if None not in r]
+    value = {(r[0], place[r[2]]): r[3] for r in full}
+    months = sorted({str(r[2].month) for r in full})[1:]
+    x = np.array([[*r[3:], place[r[2]], *(str(r[2].month) == m for m in months),
+                   *(r[0] == m for m in (3, 5, 7, 9))] for r in full], float)
+    ahead = np.array([place[r[2]] + 3 for r in full])
+    actual = [value.get((r[0], a)) for r, a in zip(full, ahead)]
+    train = np.array([a < 40 and y is not None for a, y in zip(ahead, actual)])
+    test = ahead >= 40
+    want = _scaled_fit(x[train], x[test], np.array([y for y, t in zip(actual, train) if t]), 1.0)
+    keys = [(r[0], _month(a), y) for r, a, y, t in zip(full, ahead, actual, test) if t]
+    assert set(got) == {k[:2] for k in keys}
+    for (metro_id, month, y), p in zip(keys, want):
+        assert got[metro_id, month].actual_zhvi == y
+        assert got[metro_id, month].predicted_zhvi == pytest.approx(p, rel=1e-8)
+
+
+def test_backtest_and_drivers_refit_the_forecast(spark, panel_path):
+    pre = model.preprocess_panel(spark, "unused", panel_path)
+    data = forecast.forecast_input(pre)
+    rows = data.known.orderBy("forecast_month", "division").collect()
+    x = np.array([[r[f] for f in data.features] for r in rows])
+    y = np.array([r.actual_zhvi for r in rows])
+    month = np.array([r.forecast_month for r in rows])
+
+    got = {(r.model, r.forecast_month): r for r in forecast.backtest_df(pre).collect()}
+    assert len(got) == 2 * 12
+    for m in (_month(48), _month(55)):
+        for name, penalty in (("Linear_Regression", 0.0), ("Ridge_Regression", 1.0)):
+            error = _scaled_fit(x[month < m], x[month == m], y[month < m], penalty) - y[month == m]
+            assert got[name, m].divisions == 2
+            assert got[name, m].mae == pytest.approx(np.abs(error).mean(), rel=1e-6, abs=1e-5)
+
+    found = {r.driver: r for r in forecast.home_value_drivers(spark, "unused", panel_path).collect()}
+    assert set(found) == {"zhvi", "time_index", "division", "month", *model.NUMERIC_FEATURES}
+    past = month < data.cutoff
+    for driver in ("division", "hpi"):
+        kept = [i for i, d in enumerate(data.drivers) if d != driver]
+        error = _scaled_fit(x[past][:, kept], x[~past][:, kept], y[past], 0.0) - y[~past]
+        assert found[driver].rmse == pytest.approx(np.sqrt((error ** 2).mean()), rel=1e-6, abs=1e-5)
+    assert sorted(r.rank for r in found.values()) == list(range(1, 13))
