@@ -61,6 +61,17 @@ def test_near_duplicates_find_edited_copies_and_nothing_else(table):
     assert left.columns == docs.columns and left.count() == 12 + len(ODD) - 1
 
 
+def test_near_duplicates_join_copies_that_are_like_the_original_only(table):
+    base, rows = prose(200, 77), []
+    for copy in range(300):
+        edited = list(base)
+        for place in random.Random(copy).sample(range(200), 4):
+            edited[place] = f"edit{copy}"
+        rows.append((copy, " ".join(edited)))
+    got = near_duplicates.near_duplicate_groups(table([*rows, (500, " ".join(base))])).collect()
+    assert {(r.group_id, r.group_size) for r in got} == {(0, 301)}
+
+
 def test_aligned_similarity_counts_runs_kept_in_order():
     a = np.arange(100, dtype=np.uint32)
     b = np.delete(a, 50)
