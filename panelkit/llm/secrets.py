@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.rows import written
 
-CANDIDATE = (r"^(?=.*[0-9])(?=.*[A-Za-z]).*[A-Za-z0-9+/_-]{12,}|"
-             r"^[\"']?[A-Za-z][\w.-]*[\"']?[=:][\"']?[A-Za-z0-9+/_-]{8,}")
-VALUE = r"([A-Za-z0-9+/_-]{8,}={0,2})[^A-Za-z0-9+/_=-]*$"
+RUN = "[A-Za-z0-9+/_-]"
+ASSIGNED = r"[\"'\\]{0,2}[=:][\"'\\]{0,2}"
+CANDIDATE = (rf"^(?=.*[0-9])(?=.*[A-Za-z]).*{RUN}{{12,}}|"
+             rf"[A-Za-z][\w.-]*{ASSIGNED}{RUN}{{8,}}")
+# A whole run with its padding, but no name without digits that a value is assigned to.
+# Group 1 is the name directly before, group 2 the run.
+VALUE = (rf"(?<!{RUN})(?={RUN}{{8}})(?![A-Za-z+/_-]+{ASSIGNED}{RUN})"
+         rf"(?:(?<=(?<![\w.-])([A-Za-z][\w.-]{{0,63}}){ASSIGNED})|)"
+         rf"({RUN}{{8,}}(?:={{1,2}}(?![A-Za-z0-9+/_=\"'\\-]))?)")
 FREQUENT_WORDS = 20_000
 WINDOW = 4
 TREES, DEPTH, SEED = 40, 6, 17
@@ -28,7 +34,9 @@ FEATURES = ["length", "changes", "distinct_chars", "digits", "transitions", "cov
 
 
 def candidates(texts: DataFrame) -> DataFrame:
-    """Every token of ``text`` that has the form of a secret.
+    """Every run of characters in ``text`` that has the form of a secret.
+
+    A token without blanks, such as a URL or one-line JSON, can hold several.
 
     Needs ``doc_id``, ``path`` and ``text``. Returns doc_id, path, place (number of the token),
     value, before and after (the neighbouring words in lower case; before is the name
@@ -42,15 +50,16 @@ def candidates(texts: DataFrame) -> DataFrame:
             i.alias("place"), t.alias("token"), earlier(i, 1).alias("last"),
             earlier(i, 2).alias("second_last"), F.get(tokens, i + 1).alias("next"))),
         lambda x: x["token"].rlike(CANDIDATE))
-    name = word(F.regexp_extract("token", r"^[\"']?([A-Za-z][\w.-]*)[\"']?[=:]", 1))
-    return (texts.where(F.col("text").rlike(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[A-Za-z][\"']?[=:]"))
+    every = lambda group: F.regexp_extract_all("token", F.lit(VALUE), F.lit(group))
+    name = word(F.col("run.name"))
+    return (texts.where(F.col("text").rlike(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[A-Za-z][\"'\\]{0,2}[=:]"))
             .select("doc_id", "path", F.split("text", r"\s+").alias("tokens"))
             .select("doc_id", "path", F.inline(found))
-            .select("doc_id", "path", "place", F.regexp_extract("token", VALUE, 1).alias("value"),
+            .select("*", F.explode(F.arrays_zip(every(1).alias("name"), every(2).alias("value"))).alias("run"))
+            .select("doc_id", "path", "place", F.col("run.value").alias("value"),
                     F.coalesce(F.nullif(name, F.lit("")), F.nullif(word("last"), F.lit("")),
                                word("second_last")).alias("before"),
-                    word("next").alias("after"))
-            .where("value <> ''"))
+                    word("next").alias("after")))
 
 
 def frequent_words(texts: DataFrame, most: int = FREQUENT_WORDS) -> DataFrame:

@@ -220,6 +220,19 @@ def test_secret_scan_removes_look_alikes(spark):
     assert {r.doc_id: r.is_secret for r in got.collect()} == {1: True, 2: False}
 
 
+def test_secret_candidates_are_all_runs_of_a_token(spark):
+    # Made-up credentials.
+    one, two = "AKIA" + "Q7" * 8, "0123456789abcdef01"
+    texts = [(1, f'{{"aws_key":"{one}","id":5}}'), (2, f"https://host/v1?token={two}&page=2"),
+             (3, "postgres://app:pass9word7x@db:5432/app"), (4, f"{one},{two}"), (5, f'the token = "{two}" is'),
+             (6, f"api_key_1={one}"), (7, "secret: c2VjcmV0dmFsdWU9MQ==")]
+    found = secrets.candidates(spark.createDataFrame(texts, "doc_id int, text string")
+                               .withColumn("path", F.lit("p"))).collect()
+    got = {(r.doc_id, r.value, r.before) for r in found}
+    assert got >= {(1, one, "awskey"), (2, two, "token"), (3, "pass9word7x", "app"), (4, one, ""), (4, two, ""),
+                   (5, two, "token"), (6, one, "apikey"), (7, "c2VjcmV0dmFsdWU9MQ==", "secret")}
+
+
 def test_empty_tables_give_no_rows(spark, table):
     none = table([]).where(F.lit(False))
     labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
