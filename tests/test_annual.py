@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import compare_with_sql, data_root
+from table_checks import compare_with_sql, data_root
 from panelkit.plans import annual
 
 CASES = [

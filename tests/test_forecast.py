@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, duck
+from table_checks import data_root, duck
 from panelkit.plans import annual, clean, enrich, forecast, metro, metro_forecast, model
 
 

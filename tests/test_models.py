@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import data_root
+from table_checks import data_root
 from panelkit.plans import model
 
 FOLDERS = ["sf0.01", "odd"]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root
+from table_checks import assert_same_rows, data_root
 from panelkit.plans import annual
 from panelkit.sources.tables import SURVEY_LINES, read_table
 from panelkit.streaming.features import survey_feature_stream
