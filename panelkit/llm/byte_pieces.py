@@ -19,6 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.pieces import text_slices
 from panelkit.llm.rows import ROW_KEY, with_row_key
 from panelkit.sources.tables import read_table
 
@@ -27,6 +28,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
+DECODED_ROWS = 256
 LOOK_AHEAD = 3  # characters after a match's start that can still change it: 're, 've, 'll
 
 
@@ -131,9 +133,9 @@ def encoded_bytes(docs: DataFrame, encoding: tiktoken.Encoding, chunk: int = CHU
                     ["row_key", "doc_id", "part", "text"])
 
     def encode(batches):
-        for batch in batches:
-            ids = int_lists([shared.value.encode_to_numpy(t or "") for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "ids"])
+        for part in (part for batch in batches for part in text_slices(batch)):
+            ids = int_lists([shared.value.encode_to_numpy(t or "") for t in part.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*part.schema.names[:-1], "ids"])
 
     whole = keyed.where(~is_long).select(F.col(ROW_KEY).alias("row_key"), "doc_id", "text").mapInArrow(
         encode, f"row_key string, doc_id {kind}, ids array<int>")
@@ -154,9 +156,11 @@ def decoded_bytes(rows: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
 
     def decode(batches):
         for batch in batches:
-            texts = [shared.value.decode_bytes(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            for begin in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(begin, DECODED_ROWS)
+                texts = [shared.value.decode_bytes(ids.as_py() or []) for ids in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                                 [*part.schema.names, "decoded"])
 
     return rows.select("row_key", "doc_id", "ids").mapInArrow(
         decode, f"row_key string, doc_id {kind}, ids array<int>, decoded binary")

@@ -173,7 +173,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     examples = term_counts(sample.withColumn(ROW_KEY, F.col("y").cast("string")), terms).collect()
     rows = [(r.doc_id, int(r.row_key), r.terms, r.counts) for r in examples]
     index = ExampleIndex(idf, rows)
-    totals = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    known = labels.where(~held_out("doc_id", FOLDS, HELD_OUT_FOLD) & F.col("toxic").isin(0, 1))
+    totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = [totals.get(y, 0) / max(1, sum(r[1] == y for r in rows)) for y in (0, 1)]
     bare = [share[y] * sum(r[1] == y and not r[2] for r in rows) for y in (0, 1)]
     prior = bare[1] / sum(bare) if terms and sum(bare) else 0.0
