@@ -19,9 +19,11 @@ def payload_rows(payloads: DataFrame, keep: tuple[str, ...] = ("path", "dataset"
                  ) -> DataFrame:
     """One row per record: keep columns, header (array), record_no (1-based), record.
 
-    A body that is no such array, a cut-off one for instance, fails the job by its path.
+    A body that is not exactly one such array, a cut-off one for instance, fails the job by
+    its path. As a field of an object, text after the array is an error too.
     """
-    body = F.coalesce(F.from_json("body", BODY_TYPE), F.raise_error(
+    field_of = F.from_json(F.concat(F.lit('{"a":'), "body", F.lit("}")), f"a {BODY_TYPE}")
+    body = F.coalesce(field_of["a"], F.raise_error(
         F.concat(F.lit("payload cannot be read: "), F.coalesce("path", F.lit("(no path)")))))
     parsed = payloads.select(*keep, F.when(F.col("body").isNotNull(), body).alias("_a"))
     return (parsed
