@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import types as T
 from panelkit.functions import trim_ws, written_number
 
 
+MARKER_SCHEMA = "number long, version string"
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as header-first CSV, replacing earlier output at ``path``.
 
@@ -82,3 +87,37 @@ def load_annual_feature(spark: SparkSession, path: str, value_col: str,
             .withColumn("year", F.col("_year").cast("int"))
             .filter(F.col("year").between(first_year, last_year))
             .select("division", "year", value_col))
+
+
+def publish(df: DataFrame, path: str, order: list[str]) -> None:
+    """Make ``df``, sorted by ``order``, the current version of the table at ``path``.
+
+    The rows go to a new folder. Only when they are complete does a small marker file name
+    that folder as current, so a job that dies leaves the earlier version readable. One
+    writer at a time; earlier versions stay until their owner removes them.
+    """
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    write_csv(df.orderBy(*order), f"{path}/versions/{version}")
+    markers = _markers(spark, path)
+    number = 1 + max((n for n, _ in markers), default=0)
+    (spark.createDataFrame([(number, version)], MARKER_SCHEMA).coalesce(1)
+     .write.json(f"{path}/current/{number:010d}-{version}"))
+
+
+def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current version of a published table."""
+    markers = _markers(spark, path)
+    if not markers:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return read_csv(spark, f"{path}/versions/{max(markers)[1]}", schema)
+
+
+def _markers(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    try:
+        found = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", True).json(f"{path}/current")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [tuple(r) for r in found.collect()]

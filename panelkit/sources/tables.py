@@ -73,6 +73,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(source_dir, name))
 
 
+def home_value_schema(found: T.StructType) -> T.StructType:
+    """The declared types of region and month columns; other columns stay as found."""
+    declared = {f.name: f for f in HOME_VALUE_REGION_COLUMNS.fields}
+    return T.StructType([
+        declared[f.name] if f.name in declared
+        else T.StructField(f.name, T.DoubleType()) if month_of_column(canonical_name(f.name)) is not None
+        else f for f in found.fields])
+
+
 def read_home_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the wide home value table: declared region columns plus one double per month.
 
@@ -80,14 +89,14 @@ def read_home_values(spark: SparkSession, source_dir: str) -> DataFrame:
     no data scan) because the source adds a column every month.
     """
     path = table_path(source_dir, "home_values")
-    found = spark.read.parquet(path).schema
-    declared = {f.name: f for f in HOME_VALUE_REGION_COLUMNS.fields}
-    fields = []
-    for f in found.fields:
-        if f.name in declared:
-            fields.append(declared[f.name])
-        elif month_of_column(canonical_name(f.name)) is not None:
-            fields.append(T.StructField(f.name, T.DoubleType()))
-        else:
-            fields.append(f)
-    return spark.read.schema(T.StructType(fields)).parquet(path)
+    return spark.read.schema(home_value_schema(spark.read.parquet(path).schema)).parquet(path)
+
+
+def read_home_value_text(spark: SparkSession, path: str) -> DataFrame:
+    """The wide home value table from delimited text with a header row.
+
+    A line with too few or unreadable fields fails the job and names its file.
+    """
+    found = spark.read.option("header", True).csv(path).schema
+    return (spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
+            .schema(home_value_schema(found)).csv(path))
