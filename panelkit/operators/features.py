@@ -23,7 +23,8 @@ def vocabulary(df: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> list[
     values = [r[0] for r in df.select(column).distinct().filter(F.col(column).isNotNull())
               .limit(limit + 1).collect()]
     if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} categories")
+        raise ValueError(f"{column} has more than {limit} categories, too many for a column each; "
+                         "use panelkit.operators.sparse")
     return sorted(values)
 
 

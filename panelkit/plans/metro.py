@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.operators.panel import attach_annual, forward_fill
 from panelkit.plans import annual, clean
@@ -21,6 +22,10 @@ from panelkit.sources.wide import melt_months, month_columns, normalize_headers
 METRO_COLUMNS = ["region_id", "region_name", "state", "division", "date", "zhvi", "hpi",
                  "unemployment_rate", *annual.FEATURE_COLUMNS]
 
+METRO_SCHEMA = T.StructType([
+    T.StructField("region_id", T.LongType()), *(T.StructField(c, T.StringType()) for c in METRO_COLUMNS[1:4]),
+    T.StructField("date", T.DateType()), *(T.StructField(c, T.DoubleType()) for c in METRO_COLUMNS[5:])])
+
 
 def state_months_df(spark: SparkSession, source_dir: str, months: list) -> DataFrame:
     """One row per state and month of ``months`` with a price index and all six features."""

@@ -18,13 +18,14 @@ from panelkit.operators.features import (chronological_cutoff, drop_first_indica
 from panelkit.operators.models import regression_metrics
 from panelkit.operators.moments import dot, products
 from panelkit.operators.panel import add_time_index, earliest
-from panelkit.plans.metro import metro_month_features
+from panelkit.plans.metro import METRO_SCHEMA, metro_month_features
 from panelkit.plans.model import NUMERIC_FEATURES, SPLIT_RATIO, TARGET
 from panelkit.session import checkpointed, run_dir
-from panelkit.sources.sinks import write_csv
+from panelkit.sources.sinks import validated_load, write_csv
 
 MONTHS_AHEAD = 3
 PENALTY = 1.0
+PANEL_NEEDS = ["region_id", "region_name", "date", TARGET, *NUMERIC_FEATURES]
 
 
 def metro_forecast_df(panel: DataFrame, months_ahead: int = MONTHS_AHEAD,
@@ -88,15 +89,18 @@ def metro_forecast_df(panel: DataFrame, months_ahead: int = MONTHS_AHEAD,
                     (predicted * scaler.divisors[-1] + scaler.means[-1]).alias("predicted_zhvi")))
 
 
-def forecast_metro_next_quarter(spark: SparkSession, source_dir: str, output_dir: str | None = None
-                                ) -> DataFrame:
+def forecast_metro_next_quarter(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                                panel_path: str | None = None) -> DataFrame:
     """Forecast every metro three months ahead; write the forecasts and their errors.
 
+    ``panel_path`` names a metro panel written before; only that table is read then.
     ``forecasts`` and ``metrics`` under the output folder hold them as CSV. The errors
     count the months whose value is known.
     """
     out = output_dir or run_dir(spark, "metro_forecast")
-    found = checkpointed(metro_forecast_df(metro_month_features(spark, source_dir)))
+    panel = (metro_month_features(spark, source_dir) if panel_path is None else
+             validated_load(spark, panel_path, METRO_SCHEMA, PANEL_NEEDS).select(*PANEL_NEEDS))
+    found = checkpointed(metro_forecast_df(panel))
     write_csv(found, f"{out}/forecasts")
     known = found.filter(F.col("actual_zhvi").isNotNull())
     write_csv(regression_metrics(known).select("mae", "rmse"), f"{out}/metrics")

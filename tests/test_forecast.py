@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import data_root, duck
-from panelkit.plans import annual, clean, enrich, forecast, metro, metro_forecast, model
+from panelkit.plans import annual, clean, enrich, forecast, metro, metro_forecast, metro_premium, model
 
 
 def _month(i):
@@ -182,3 +182,24 @@ def test_backtest_and_drivers_refit_the_forecast(spark, panel_path):
         error = _scaled_fit(x[past][:, kept], x[~past][:, kept], y[past], 0.0) - y[~past]
         assert found[driver].rmse == pytest.approx(np.sqrt((error ** 2).mean()), rel=1e-6, abs=1e-5)
     assert sorted(r.rank for r in found.values()) == list(range(1, 13))
+
+
+def test_metro_premiums_find_made_up_price_levels(spark):
+    rng = np.random.default_rng(5)
+    level = {10: 0.0, 2: 90_000.0, 7: -60_000.0, 8: 30_000.0}
+    rows = [(m, f"Metro {m}", _month(i), 200_000 + v + 10.0 * x[0] + 50 * i + float(rng.normal(0, 100)), *map(float, x))
+            for m, v in level.items() for i in range(60) for x in [rng.normal(1000, 200, 8)]]
+    panel = spark.createDataFrame(rows, "region_id long, region_name string, date date, zhvi double, "
+                                  + ", ".join(f"{c} double" for c in model.NUMERIC_FEATURES))
+    got = metro_premium.metro_premiums_df(panel, penalty=1e-6).orderBy("rank").collect()
+    assert [(r.region_id, r.months) for r in got] == [(2, 60), (8, 60), (10, 60), (7, 60)]
+    mean = sum(level.values()) / 4
+    assert all(abs(r.premium - level[r.region_id] + mean) < 500 for r in got)
+
+
+def test_a_written_metro_panel_is_checked_and_read_alone(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table has been written"):
+        metro_forecast.forecast_metro_next_quarter(spark, "", panel_path=str(tmp_path / "none"))
+    (tmp_path / "p.csv").write_text("region_id,date,zhvi\n1,2020-01-01,5\n")
+    with pytest.raises(ValueError, match="region_name"):
+        metro_forecast.forecast_metro_next_quarter(spark, "", panel_path=str(tmp_path))
