@@ -72,6 +72,26 @@ def test_near_duplicates_join_copies_that_are_like_the_original_only(table):
     assert {(r.group_id, r.group_size) for r in got} == {(0, 301)}
 
 
+def test_near_duplicates_equal_a_search_of_all_pairs(table):
+    line, rows = prose(60, 1), []  # a line that 150 unlike texts share, some of them with edited copies
+    for i in range(150):
+        text = prose(90, 1000 + i) + line
+        rows.append((2 * i, " ".join(text)))
+        if i % 3 == 0:
+            text[i % 80] = text[i % 70 + 3] = "edited"
+            rows.append((2 * i + 1, " ".join(text)))
+    number = {}
+    texts = [np.array([number.setdefault(w, len(number)) for w in t.split()], np.uint32) for _, t in rows]
+    group = list(range(len(rows)))
+    for i, j in itertools.combinations(range(len(rows)), 2):
+        if near_duplicates.aligned_similarity(texts[i], texts[j]) >= near_duplicates.SIMILARITY:
+            group = [group[i] if g == group[j] else g for g in group]
+    want = {i: min(rows[k][0] for k, g in enumerate(group) if g == group[n]) for n, (i, _) in enumerate(rows)}
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table(rows)).collect()}
+    assert len(set(want.values())) == 150
+    assert got == want
+
+
 def test_aligned_similarity_counts_runs_kept_in_order():
     a = np.arange(100, dtype=np.uint32)
     b = np.delete(a, 50)
