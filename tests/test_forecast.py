@@ -187,7 +187,7 @@ def test_backtest_and_drivers_refit_the_forecast(spark, panel_path):
 def test_metro_premiums_find_made_up_price_levels(spark):
     rng = np.random.default_rng(5)
     level = {10: 0.0, 2: 90_000.0, 7: -60_000.0, 8: 30_000.0}
-    rows = [(m, f"Metro {m}", _month(i), 200_000 + v + 10.0 * x[0] + 50 * i + float(rng.normal(0, 100)), *map(float, x))
+    rows = [(m, f"Metro {m}", _month(i), float(200_000 + v + 10 * x[0] + 50 * i + rng.normal(0, 100)), *map(float, x))
             for m, v in level.items() for i in range(60) for x in [rng.normal(1000, 200, 8)]]
     panel = spark.createDataFrame(rows, "region_id long, region_name string, date date, zhvi double, "
                                   + ", ".join(f"{c} double" for c in model.NUMERIC_FEATURES))
