@@ -18,7 +18,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
     Returns doc_id, text and y (0 or 1). Rows are chosen by a hash of doc_id, never
     from the held-out fold. Documents with one label and the same least hash of three
-    words in a row count as copies.
+    words in a row count as copies, of which the least doc_id stays.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
              .where(~held_out("doc_id", folds, fold))
@@ -33,4 +33,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     return (docs.select("doc_id", "text").where("text is not null")
             .join(F.broadcast(chosen), "doc_id")
             .withColumn("words", words).withColumn("least", least)
-            .dropDuplicates(["y", "least"]).select("doc_id", "text", "y"))
+            .groupBy("y", "least").agg(F.min(F.struct("doc_id", "text")).alias("kept"))
+            .select("kept.doc_id", "kept.text", "y"))

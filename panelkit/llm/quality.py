@@ -145,7 +145,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     empty ones; repeated rows score alike; an empty table gives no rows.
     """
     sample = labelled_sample(docs, labels, "quality", SAMPLE_PER_CLASS, FOLDS, HELD_OUT_FOLD)
-    return scored(docs, *train(feature_counts(sample).toArrow()))
+    # Training follows the order of its examples, which must not depend on the partitions.
+    return scored(docs, *train(feature_counts(sample.orderBy("doc_id", "text")).toArrow()))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Toxicity from the nearest labelled examples.
 
 Words and word beginnings that are far more frequent in toxic examples than in clean ones
-form the vocabulary. Documents and examples are TF-IDF vectors over it. An inverted index
+form the vocabulary. Documents and examples are TF-IDF vectors over it, in which a term
+weighs the less the more its lean may be chance. An inverted index
 keeps, per term and block of examples, the largest weight; it bounds the cosine of a
 whole block, so blocks that cannot hold one of the nearest examples are skipped and the
 result stays exact. The neighbours vote, weighted by similarity, and are the evidence.
@@ -23,9 +24,9 @@ from panelkit.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 4000
 FOLDS, HELD_OUT_FOLD = 5, 0
-MOST_TERMS = 4000
 BEGINNINGS = (4, 5, 6)
-LEAST_EVIDENCE = 25.0
+LEAST_EVIDENCE = 4.0  # what chance alone reaches for one term in twenty
+SURE_EVIDENCE = 25.0  # evidence at which a term weighs a quarter of its TF-IDF
 LEAST_RATIO = 5.0
 NEIGHBOURS = 15
 BLOCK = 64
@@ -40,8 +41,8 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
 
 
-def toxic_terms(sample: DataFrame, most: int = MOST_TERMS) -> list[str]:
-    """Terms that speak for toxicity by a likelihood-ratio test over labelled texts."""
+def toxic_terms(sample: DataFrame) -> dict[str, float]:
+    """Terms that speak for toxicity, with their evidence by a likelihood-ratio test over labelled texts."""
     def count(batches):
         found = (Counter(), Counter())
         for batch in batches:
@@ -55,16 +56,16 @@ def toxic_terms(sample: DataFrame, most: int = MOST_TERMS) -> list[str]:
 
     n = dict(sample.groupBy("y").count().collect())
     if len(n) < 2:
-        return []
+        return {}
     expected = (F.col("clean") + F.col("toxic")) / float(n[0] + n[1])
     part = lambda seen, of: F.when(seen > 0, seen * F.log(seen / (expected * of))).otherwise(0.0)
     rate = lambda seen, of: (seen + 0.5) / (of + 1.0)
-    return [r.term for r in sample.select("text", "y").mapInArrow(count, "term string, clean bigint, toxic bigint")
+    return {r.term: r.evidence for r in sample.select("text", "y").mapInArrow(count, "term string, clean bigint, toxic bigint")
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .withColumn("evidence", 2 * (part(F.col("toxic"), float(n[1])) + part(F.col("clean"), float(n[0]))))
             .where((F.col("evidence") >= LEAST_EVIDENCE)
                    & (rate(F.col("toxic"), n[1]) >= LEAST_RATIO * rate(F.col("clean"), n[0])))
-            .orderBy(F.desc("evidence"), "term").limit(most).collect()]
+            .orderBy(F.desc("evidence"), "term").collect()}
 
 
 class _TermIds(dict):
@@ -163,13 +164,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     keyed = docs if ROW_KEY in docs.columns else with_row_key(docs.select("doc_id", "text"))
     sample = written(labelled_sample(keyed, labels, "toxic", SAMPLE_PER_CLASS, FOLDS, HELD_OUT_FOLD),
                      "toxicity-examples")
-    terms = toxic_terms(sample)
+    evidence_of = toxic_terms(sample)
+    terms, evidence = list(evidence_of), np.array(list(evidence_of.values()))
     counted = written(term_counts(keyed, terms), "term-counts")
 
     frequency = np.zeros(len(terms))
     for term, n in counted.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
         frequency[term] = n
     idf = np.log((1 + counted.count()) / (1 + frequency)) + 1
+    idf *= (evidence / (evidence + SURE_EVIDENCE)) ** 2
     examples = term_counts(sample.withColumn(ROW_KEY, F.col("y").cast("string")), terms).collect()
     rows = [(r.doc_id, int(r.row_key), r.terms, r.counts) for r in examples]
     index = ExampleIndex(idf, rows)
@@ -181,7 +184,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast((index, np.array(share), prior))
 
     kind = docs.schema["doc_id"].dataType
-    evidence = f"array<struct<doc_id:{kind.simpleString()},toxic:int,similarity:double>>"
+    reasons_type = f"array<struct<doc_id:{kind.simpleString()},toxic:int,similarity:double>>"
 
     def score(batches):
         found, weigh, base = shared.value
@@ -204,7 +207,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 ["row_key", "doc_id", "score", "evidence"])
 
     return counted.mapInArrow(
-        score, f"row_key string, doc_id {kind.simpleString()}, score double, evidence {evidence}")
+        score, f"row_key string, doc_id {kind.simpleString()}, score double, evidence {reasons_type}")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, reject_at: float = REJECT_AT) -> DataFrame:

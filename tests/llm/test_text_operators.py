@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelkit.llm import (decontamination, exact_duplicates, near_duplicates, packing, pages, pieces,
                           quality, secrets, sharding, toxicity)
 from panelkit.llm.components import components
+from panelkit.llm.labels import held_out
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdeimnorstu", k=RANDOM.randint(2, 9))) for _ in range(900)]
@@ -186,6 +187,29 @@ def test_quality_separates_held_out_texts(spark, table):
     assert all((r.score > 0.5) == (r.doc_id % 4 == 0) for r in scores if r.doc_id is not None and r.doc_id < 400)
 
 
+def test_quality_scores_do_not_depend_on_the_partitions(spark, table):
+    docs, labels = labelled(spark, table, lambda w: [x + "%%" for x in w], "quality")
+    one, many = ({str(r.doc_id): r.score for r in quality.quality_scores(docs.repartition(n), labels).collect()}
+                 for n in (1, 31))
+    assert one == many
+
+
+def test_held_out_labels_change_no_toxicity_score(spark, table):
+    docs, labels = labelled(spark, table, lambda w: w[:30] + ["nastyword"] + w[30:], "toxic")
+    turned = labels.withColumn("toxic", F.when(
+        held_out("doc_id", toxicity.FOLDS, toxicity.HELD_OUT_FOLD), 1).otherwise(F.col("toxic")))
+    before, after = (sorted((str(r.doc_id), r.score) for r in toxicity.toxicity_scores(docs, known).collect())
+                     for known in (labels, turned))
+    assert before == after
+
+
+def test_few_labels_suffice_for_an_insult(spark, table):
+    rows = [(i, " ".join(prose(60, i) + ["nastyword"] * (i % 8 == 0))) for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i, _ in rows], "doc_id bigint, toxic int")
+    got = toxicity.toxicity_scores(table(rows), labels).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 8 == 0) for r in got)
+
+
 def test_toxicity_separates_held_out_texts_and_names_examples(spark, table):
     # "nastyword" stands for an insult.
     docs, labels = labelled(spark, table, lambda w: w[:30] + ["nastyword"] + w[30:], "toxic")
