@@ -51,6 +51,6 @@ def test_dimension_joins_broadcast(spark, sf_dir):
     assert "BroadcastHashJoin" in plan_text(annual.survey_place_records(spark, sf_dir))
 
 
-def test_file_reader_is_the_python_step(spark, tmp_path):
+def test_workbooks_are_scanned_without_a_further_python_step(spark, tmp_path):
     text = plan_text(read_workbooks(spark, str(tmp_path)))
-    assert "MapInPandas" in text
+    assert "BatchScan panelkit_workbooks" in text and not any(node in text for node in PYTHON_NODES)
