@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 CONSTANT = 1e-12
 # Share of the largest singular value below which a direction counts as missing.
 MISSING_DIRECTION = 1e-12
+# Coordinate descent ends when no weight moves by more than this share of the largest.
+SETTLED = 1e-12
+MOST_SWEEPS = 100_000
 
 
 def products(df: DataFrame, columns: list[Column], by: str | None = None) -> dict:
@@ -73,6 +76,54 @@ def solve(total: np.ndarray, penalty: float = 0.0, without: set[int] = frozenset
     return found.tolist()
 
 
+def solve_lasso(total: np.ndarray, share: float) -> list[float]:
+    """Weights of an L1-penalised fit on standardised features, from products as in ``solve``.
+
+    Minimises SSE / (2n) + penalty * sum(|b|) with a free intercept; the penalty is ``share``
+    of the smallest one at which every weight is 0. Constant features get 0.
+    """
+    n = total[0, 0]
+    means = total[0] / n
+    centred = total / n - np.outer(means, means)
+    spread = np.diag(centred)[1:-1]
+    used = np.flatnonzero(spread > CONSTANT * np.diag(total)[1:-1] / n) + 1
+    found = np.zeros(len(total) - 2)
+    if not len(used):
+        return found.tolist()
+    std = np.sqrt(np.diag(centred)[used])
+    alike, pull = centred[np.ix_(used, used)] / np.outer(std, std), centred[used, -1] / std
+    penalty, b = share * np.abs(pull).max(), np.zeros(len(used))
+    for _ in range(MOST_SWEEPS):
+        before = b.copy()
+        for j in range(len(b)):
+            alone = pull[j] - alike[j] @ b + b[j]
+            b[j] = np.sign(alone) * max(abs(alone) - penalty, 0.0)
+        if np.abs(b - before).max() <= SETTLED * np.abs(b).max():
+            break
+    found[used - 1] = b
+    return found.tolist()
+
+
+def overlaps(total: np.ndarray) -> list[float | None]:
+    """Per feature 1 / (1 - R^2) of its least-squares fit on all others; 1 means no overlap.
+
+    ``total`` is as for ``solve``. None for constant features and those that the others
+    determine.
+    """
+    n = total[0, 0]
+    means = total[0, :-1] / n
+    centred = total[:-1, :-1] - n * np.outer(means, means)
+    used = [i for i in range(1, len(centred)) if centred[i, i] > CONSTANT * total[i, i]]
+    found: list[float | None] = [None] * (len(centred) - 1)
+    std = np.sqrt(np.diag(centred)[used])
+    size, axes = np.linalg.eigh(centred[np.ix_(used, used)] / np.outer(std, std))
+    missing = size <= MISSING_DIRECTION * size.max(initial=0.0)
+    for row, i in zip(axes, used):
+        if not (np.abs(row[missing]) > 1e-6).any():
+            found[i - 1] = float((row[~missing] ** 2 / size[~missing]).sum())
+    return found
+
+
 def dot(x: Column, weights: Column) -> Column:
     """Sum of the products of two arrays of equal length."""
     return F.aggregate(F.zip_with(x, weights, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)

@@ -39,6 +39,11 @@ def group_lag(df: DataFrame, columns: dict[str, str], entity: str = "division",
     return df.withColumns({out: F.lag(src, 1).over(w) for out, src in columns.items()})
 
 
+def blank_code(df: DataFrame, columns: list[str], code: float | None) -> DataFrame:
+    """Replace the number ``code``, which stands for a missing value, by null; None keeps all."""
+    return df if code is None else df.withColumns({c: F.nullif(F.col(c), F.lit(code)) for c in columns})
+
+
 def dedupe_keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep the first row per key under an explicit order (not an arbitrary row)."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -7,9 +7,17 @@ pooled fit over every row never gathers those rows in one task.
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import checkpointed
+
+# Counts of a resampled row beyond this have a chance below one in 10^17.
+MOST_DRAWS = 18
+
 
 def _moments(y: str, x: str, p: str) -> list[Column]:
     yc, xc = F.col(y), F.col(x)
@@ -108,3 +116,55 @@ def confidence_band(points: DataFrame, z: float = 1.96) -> DataFrame:
             .select("fit", "x_name", "division", "date", "x", "y_hat",
                     (F.col("y_hat") - F.col("_half")).alias("lower"),
                     (F.col("y_hat") + F.col("_half")).alias("upper")))
+
+
+def _random_count(*seed: Column) -> Column:
+    """A Poisson count with mean 1, fixed by ``seed``.
+
+    Compares one uniform hash with the chances of at most 0, 1, 2, ... draws.
+    """
+    at = F.shiftrightunsigned(F.xxhash64(*seed), 11) / F.lit(float(1 << 53))
+    chances = accumulate(math.exp(-1) / math.factorial(k) for k in range(MOST_DRAWS))
+    return sum(((at >= F.lit(c)).cast("int") for c in chances), F.lit(0))
+
+
+def resampled_band(points: DataFrame, refits: int = 1000, level: float = 0.95) -> DataFrame:
+    """Band around each fitted line from refits on resampled rows, at every point used.
+
+    ``points`` is as for ``confidence_band``, with one row per fit, x_name, division and date.
+    Each refit weighs every row with a random count, so a refit is a handful of sums that
+    merge across partitions. The counts follow from the row's key: neither partitions nor
+    lost tasks change the band. Refits whose rows share one x give no line. The bounds are
+    null where the line itself is.
+    """
+    keys = ["fit", "x_name"]
+    used = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    line = _line("b_")
+    lines = checkpointed(used.groupBy(*keys).agg(*_moments("y", "x", "b_")).select(
+        *keys, line["slope"].alias("_slope"), F.col("b_ax").alias("_ax"), F.col("b_ay").alias("_ay")))
+    # Centred values keep the sums of squares exact enough to subtract.
+    centred = used.join(lines, keys).withColumns({"_x": F.col("x") - F.col("_ax"), "_y": F.col("y") - F.col("_ay")})
+    x, y, w = F.col("_x"), F.col("_y"), F.col("_w")
+    sums = (centred.withColumn("_refit", F.explode(F.sequence(F.lit(1), F.lit(refits))))
+            .withColumn("_w", _random_count("_refit", *keys, "division", "date")).filter("_w > 0")
+            .groupBy(*keys, "_refit")
+            .agg(F.sum(w).alias("n"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+                 F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
+                 F.min("x").alias("low"), F.max("x").alias("high"))
+            .filter("low < high"))
+    slope = F.expr("try_divide(sxy - sx * sy / n, sxx - sx * sx / n)")
+    refitted = (sums.withColumn("slope", slope)
+                .groupBy(*keys).agg(F.collect_list(F.struct(
+                    "slope", ((F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")).alias("at_mean")
+                )).alias("_refits")))
+    values = F.array_sort(F.transform("_refits", lambda r: r["at_mean"] + r["slope"] * F.col("_x")))
+
+    def percentile(share: float) -> Column:
+        place = F.lit(share) * (F.size("_values") - 1)
+        below = F.try_element_at("_values", F.floor(place).cast("int") + 1)
+        above = F.try_element_at("_values", F.ceil(place).cast("int") + 1)
+        return F.when(F.col("_slope").isNotNull(), F.col("_ay") + below + (above - below) * (place - F.floor(place)))
+
+    return (centred.join(refitted, keys, "left").withColumn("_values", values)
+            .select(*keys, "division", "date", "x", (F.col("_ay") + F.col("_slope") * F.col("_x")).alias("y_hat"),
+                    percentile((1 - level) / 2).alias("lower"), percentile((1 + level) / 2).alias("upper")))

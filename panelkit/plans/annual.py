@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.geo import attach_division
+from panelkit.operators.panel import blank_code
 from panelkit.operators.rollup import group_sum, weighted_mean
 from panelkit.session import run_dir
 from panelkit.sources.payloads import payload_records as _payload_records, typed_state_records
@@ -58,9 +59,10 @@ def permits_state_year_df(rows: DataFrame, geo: DataFrame, lo: int = FIRST_YEAR,
             .distinct())
 
 
-def division_permits_df(rows: DataFrame, geo: DataFrame) -> DataFrame:
+def division_permits_df(rows: DataFrame, geo: DataFrame, missing_code: float | None = None) -> DataFrame:
     """Permits per division and year; equal (year, division, units) triples count once."""
-    per_state = permits_state_year_df(rows, geo)
+    per_state = blank_code(permits_state_year_df(rows, geo), ["construction_permits"], missing_code).dropna(
+        subset=["construction_permits"])
     return per_state.groupBy("year", "division").agg(
         F.sum_distinct("construction_permits").alias("construction_permits"))
 
@@ -77,23 +79,26 @@ def households_state_year_df(payloads: DataFrame, geo: DataFrame) -> DataFrame:
     return attach_division(recs, geo, "state", "fips")
 
 
-def division_vacancy_df(payloads: DataFrame, geo: DataFrame) -> DataFrame:
+def division_vacancy_df(payloads: DataFrame, geo: DataFrame, missing_code: float | None = None) -> DataFrame:
     """sum(rate x units) / sum(units) per year and division over complete records."""
-    recs = vacancy_state_year_df(payloads, geo).dropna(
-        subset=["division", "rental_vacancy_rate", "total_housing_units"])
+    measures = ["rental_vacancy_rate", "total_housing_units"]
+    recs = blank_code(vacancy_state_year_df(payloads, geo), measures, missing_code).dropna(
+        subset=["division", *measures])
     return recs.groupBy("year", "division").agg(
         weighted_mean("rental_vacancy_rate", "total_housing_units").alias("rental_vacancy_rate"))
 
 
-def division_households_df(payloads: DataFrame, geo: DataFrame) -> DataFrame:
-    recs = households_state_year_df(payloads, geo).dropna(subset=["division", "total_households"])
+def division_households_df(payloads: DataFrame, geo: DataFrame, missing_code: float | None = None) -> DataFrame:
+    recs = blank_code(households_state_year_df(payloads, geo), ["total_households"], missing_code).dropna(
+        subset=["division", "total_households"])
     return group_sum(recs, ["year", "division"], "total_households")
 
 
-def acs_features_df(lines: DataFrame, geo: DataFrame) -> DataFrame:
+def acs_features_df(lines: DataFrame, geo: DataFrame, missing_code: float | None = None) -> DataFrame:
     """Population total and population-weighted income and bachelor's share per
     division and year, over records with a division and a population."""
-    recs = place_records(lines, geo).dropna(subset=["division", "population"])
+    recs = blank_code(place_records(lines, geo), list(MEASURE_FIELDS), missing_code).dropna(
+        subset=["division", "population"])
     return recs.groupBy("division", "year").agg(
         F.sum("population").alias("total_population"),
         weighted_mean("median_income", "population").alias("median_income"),
@@ -115,11 +120,11 @@ def value_quality_df(lines: DataFrame, geo: DataFrame) -> DataFrame:
 
 def division_year_features_df(spark: SparkSession, source_dir: str,
                               lo: int = FIRST_YEAR, hi: int = LAST_YEAR,
-                              geo: DataFrame | None = None) -> DataFrame:
+                              geo: DataFrame | None = None, missing_code: float | None = None) -> DataFrame:
     """The six features per division-year present in any source, nulls where absent.
 
     ``geo`` replaces the state dimension; its ``division`` column decides what the
-    states are grouped into.
+    states are grouped into. Source values equal to ``missing_code`` count as missing.
     The four sources are stacked and grouped once (one shuffle) instead of three
     full outer joins; each source has at most one row per key.
     """
@@ -127,8 +132,8 @@ def division_year_features_df(spark: SparkSession, source_dir: str,
     rows = read_table(spark, source_dir, "workbook_rows")
     payloads = read_table(spark, source_dir, "census_payloads")
     lines = read_table(spark, source_dir, "survey_lines")
-    parts = [acs_features_df(lines, geo), division_households_df(payloads, geo),
-             division_permits_df(rows, geo), division_vacancy_df(payloads, geo)]
+    parts = [acs_features_df(lines, geo, missing_code), division_households_df(payloads, geo, missing_code),
+             division_permits_df(rows, geo, missing_code), division_vacancy_df(payloads, geo, missing_code)]
     stacked = None
     for p in parts:
         p = p.filter(F.col("year").between(lo, hi))

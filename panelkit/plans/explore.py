@@ -6,6 +6,7 @@ Jobs:
 * ``trend_fits``             pooled lines of home value on three drivers
 * ``division_trend_fits``    one line of home value on permits per division
 * ``trend_confidence_band``  95% band around each of those lines
+* ``trend_resampled_band``   the same band from lines refitted on resampled rows
 * ``division_series``        monthly home value and price to income per division
 * ``described_relations``    fits and correlations the project describes in prose
 """
@@ -15,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators.stats import confidence_band, grouped_line_fits, line_fits, pearson_matrix
+from panelkit.operators.stats import (confidence_band, grouped_line_fits, line_fits, pearson_matrix,
+                                      resampled_band)
 from panelkit.plans import enrich
 from panelkit.session import checkpointed
 
@@ -73,6 +75,11 @@ def trend_confidence_band(spark: SparkSession, source_dir: str, panel_path: str
     return confidence_band(trend_points(_explore(spark, source_dir, panel_path)))
 
 
+def trend_resampled_band(spark: SparkSession, source_dir: str, panel_path: str | None = None,
+                         refits: int = 1000) -> DataFrame:
+    return resampled_band(trend_points(_explore(spark, source_dir, panel_path)), refits)
+
+
 def division_series(spark: SparkSession, source_dir: str, panel_path: str | None = None
                     ) -> DataFrame:
     panel = _explore(spark, source_dir, panel_path)
