@@ -2,12 +2,15 @@
 
 Any token that mixes letters and digits or is assigned to a name may be a secret. Whether
 it is one depends on its length, its character transitions, how much of it dictionary
-words cover, the path it was found under and the words next to it. The forest learns
-that from labelled findings. Every step is a DataFrame operation.
+words cover, the path it was found under and the words next to it. A forest learns
+that from labelled findings, and never scores a value that it has learned from. Every step
+is a DataFrame operation.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,13 +22,19 @@ from panelkit.llm.rows import written
 RUN = "[A-Za-z0-9+/_-]"
 ASSIGNED = r"[\"'\\]{0,2}[=:][\"'\\]{0,2}"
 CANDIDATE = (rf"^(?=.*[0-9])(?=.*[A-Za-z]).*{RUN}{{12,}}|"
-             rf"[A-Za-z][\w.-]*{ASSIGNED}{RUN}{{8,}}")
+             rf"(?<![\w.-])[0-9_.-]*+[A-Za-z][\w.-]*+{ASSIGNED}{RUN}{{8,}}")
 # A whole run with its padding, but no name without digits that a value is assigned to.
 # Group 1 is the name directly before, group 2 the run.
 VALUE = (rf"(?<!{RUN})(?={RUN}{{8}})(?![A-Za-z+/_-]+{ASSIGNED}{RUN})"
          rf"(?:(?<=(?<![\w.-])([A-Za-z][\w.-]{{0,63}}){ASSIGNED})|)"
          rf"({RUN}{{8,}}(?:={{1,2}}(?![A-Za-z0-9+/_=\"'\\-]))?)")
-FREQUENT_WORDS = 20_000
+# True of every text that holds such a token; other texts are not split.
+HOLDS_CANDIDATE = (rf"(?<!\S)(?=\S*[0-9])(?=\S*[A-Za-z])\S*{RUN}{{12}}|"
+                   rf"[\w.-]{ASSIGNED}{RUN}{{8}}")
+# Dictionary words make up at least this share of all words, so there are at most a million.
+DICTIONARY_SHARE = 1e-6
+DICTIONARY_LEAST = 2
+FOLDS = 2
 WINDOW = 4
 TREES, DEPTH, SEED = 40, 6, 17
 SECRET_AT = 0.5
@@ -52,7 +61,7 @@ def candidates(texts: DataFrame) -> DataFrame:
         lambda x: x["token"].rlike(CANDIDATE))
     every = lambda group: F.regexp_extract_all("token", F.lit(VALUE), F.lit(group))
     name = word(F.col("run.name"))
-    return (texts.where(F.col("text").rlike(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[A-Za-z][\"'\\]{0,2}[=:]"))
+    return (texts.where(F.col("text").rlike(HOLDS_CANDIDATE))
             .select("doc_id", "path", F.split("text", r"\s+").alias("tokens"))
             .select("doc_id", "path", F.inline(found))
             .select("*", F.explode(F.arrays_zip(every(1).alias("name"), every(2).alias("value"))).alias("run"))
@@ -62,11 +71,12 @@ def candidates(texts: DataFrame) -> DataFrame:
                     word("next").alias("after")))
 
 
-def frequent_words(texts: DataFrame, most: int = FREQUENT_WORDS) -> DataFrame:
-    """The most frequent words of four and more letters, counted over all texts."""
-    return (texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-            .where(F.length("word") >= WINDOW).groupBy("word").count()
-            .orderBy(F.desc("count"), "word").limit(most))
+def dictionary(texts: DataFrame, share: float = DICTIONARY_SHARE) -> DataFrame:
+    """Words of four and more letters that make up at least ``share`` of all such words."""
+    counts = written(texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+                     .where(F.length("word") >= WINDOW).groupBy("word").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") >= max(DICTIONARY_LEAST, share * total))
 
 
 def _windows(text, size: int):
@@ -109,20 +119,34 @@ def secret_findings(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     """All candidates in ``texts`` with the probability that each is a real secret.
 
     ``texts`` needs ``doc_id``, ``path`` and ``text``; ``labelled`` holds earlier findings as path,
-    value, before, after and is_secret (0 or 1), of both kinds. Returns doc_id, path,
-    place, masked (the first four characters), value_sha256, before, probability and
-    is_secret. Null and empty texts have no findings, a null path has no influence;
-    repeated rows give repeated findings.
+    value, before, after and is_secret (0 or 1). Returns doc_id, path, place, masked (the
+    first four characters), value_sha256, before, probability and is_secret.
+
+    Values are dealt into ``FOLDS`` by hash; a candidate is scored by what the other folds'
+    findings teach. Where those are all of one kind or absent, the probability is their
+    share of secrets, drawn towards one half, so without labels every candidate counts.
+    Null and empty texts and empty tables have no findings, a null path has no influence;
+    repeated rows give repeated findings, and further columns are ignored.
     """
-    words = written(frequent_words(texts), "frequent-words")
-    labelled = written(labelled.where("value is not null and is_secret in (0, 1)"), "labelled-findings")
+    words = written(dictionary(texts), "dictionary")
+    fold = F.pmod(F.crc32(F.col("value").cast("binary")), F.lit(FOLDS))
+    labelled = written(labelled.where("value is not null and is_secret in (0, 1)")
+                       .select("path", "value", "before", "after", "is_secret"), "labelled-findings")
     found = written(candidates(texts), "findings")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
-    model = forest.fit(vectors.transform(written(described(labelled, words, labelled), "training")))
-    scored = model.transform(vectors.transform(described(found, words, labelled)))
-    probability = vector_to_array("probability")[1]
-    return scored.select(
-        "doc_id", "path", "place", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
-        F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"), "before",
-        probability.alias("probability"), (probability >= SECRET_AT).alias("is_secret"))
+    scored = []
+    for k in range(FOLDS):
+        known, asked = labelled.where(fold != k), found.where(fold == k)
+        n, secrets = known.agg(F.count("*"), F.coalesce(F.sum("is_secret"), F.lit(0))).first()
+        if 0 < secrets < n:
+            model = forest.fit(vectors.transform(written(described(known, words, known), "training")))
+            asked = model.transform(vectors.transform(described(asked, words, known)))
+            probability = vector_to_array("probability")[1]
+        else:
+            probability = F.lit((secrets + 2.5) / (n + 5))
+        scored.append(asked.select(
+            "doc_id", "path", "place", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
+            F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"), "before",
+            probability.alias("probability"), (probability >= SECRET_AT).alias("is_secret")))
+    return reduce(DataFrame.unionByName, scored)

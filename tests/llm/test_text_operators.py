@@ -248,6 +248,21 @@ def test_pages_use_markup_or_the_nearest_page(spark):
     assert "First story" in text[2] and "Second story" in text[3]
 
 
+def test_page_parts_with_doubtful_names_stay_unless_shared(spark):
+    article = ("<article><p>{0} begins.</p><section id='related-work'>{0} earlier work.</section>"
+               "<div class='notice-period'>Three months.</div><div class='share-price'>{0} closed higher.</div>"
+               "<div class='share-buttons'>Send this</div><div id='cookie-notice'>We use them</div>"
+               "<div class='comments'>First!</div></article>")
+    rows = [(i, f"http://a.org/n/{i}", article.format(name)) for i, name in enumerate(["Acme", "Bolt"])]
+    schema = "page_id bigint, url string, html string, lines string"
+    got = pages.main_texts(spark.createDataFrame([(*r, "extra") for r in rows], schema).coalesce(1))
+    assert {r.page_id: r.text for r in got.collect()} == {
+        0: "Acme begins. Acme earlier work. Acme closed higher.", 1: "Bolt begins. Bolt earlier work. Bolt closed higher."}
+    alone = pages.main_texts(spark.createDataFrame([(*rows[0], "extra")] * 2, schema)).collect()
+    assert [r.text for r in alone] == ["Acme begins. Acme earlier work. Three months. Acme closed higher."] * 2
+    assert pages.main_texts(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_shared_lines_lie_on_a_longest_common_subsequence():
     assert pages.shared_lines(list("abcxd"), list("zacdb")).tolist() == [True, False, True, False, True]
 
@@ -264,6 +279,15 @@ def test_secret_scan_removes_look_alikes(spark):
     assert {r.doc_id: r.is_secret for r in got.collect()} == {1: True, 2: False}
 
 
+def test_secret_scan_without_findings_or_labels(spark):
+    texts = spark.createDataFrame([(1, "p", "a made-up key 1234-abcd-5678-wxyz here", 0)] * 2 + [(2, "p", "no key", 0)],
+                                  "doc_id bigint, path string, text string, value int")
+    labels = spark.createDataFrame([], "path string, value string, before string, after string, is_secret int")
+    got = secrets.secret_findings(texts, labels).collect()
+    assert [(r.doc_id, r.masked, r.before, r.probability, r.is_secret) for r in got] == [(1, "1234...", "key", 0.5, True)] * 2
+    assert secrets.secret_findings(texts.where("doc_id > 5"), labels).count() == 0
+
+
 def test_secret_candidates_are_all_runs_of_a_token(spark):
     # Made-up credentials.
     one, two = "AKIA" + "Q7" * 8, "0123456789abcdef01"
