@@ -6,11 +6,16 @@ a sketch when they share runs in the same order. Texts that have only a passage
 rarely agree in all four. Documents that agree in any sketch are compared with the leader
 of that bucket. Those that stay apart from it get another leader, until no link is found.
 A banded alignment measures the share of five-word runs that both texts keep in place.
+
+Sketches and leaders find most links cheaply, not surely all. An exact search ends the work:
+texts that are near share one of their rarest runs, so every two texts of different groups
+that share such a run, and may be near by their lengths, are aligned as well.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import components
-from panelkit.llm.rows import ROW_KEY, only_rows, with_row_key, without_rows, written
+from panelkit.llm.rows import ROW_KEY, likely_rows, only_rows, with_row_key, without_rows, written
 from panelkit.llm.textbytes import WORD_TABLE, grouped_sum, mixed, text_runs, word_hashes
 from panelkit.sources.tables import read_table
 
@@ -27,6 +32,8 @@ SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_RUNS = 4
 FIRST_SKETCHES = 2  # sketches whose buckets are compared first; the others then skip what is linked
+COUNTED_TEXTS = 20_000  # texts whose runs are counted to tell common runs from rare ones
+COMMON_RUNS = 1 << 16
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 _PLACE_BITS = np.uint64(32)
 
@@ -160,8 +167,109 @@ def candidate_pairs(members: DataFrame, leaders: DataFrame, least: float = SIMIL
             .distinct())
 
 
+def text_word_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The labelled runs of consecutive texts, as ``word_runs`` gives them."""
+    for data, starts in text_runs(column, WORD_TABLE):
+        yield word_runs(*word_hashes(data, starts))
+
+
+def common_runs(texts: DataFrame, keyed: DataFrame) -> np.ndarray:
+    """Up to ``COMMON_RUNS`` runs that recur among about ``COUNTED_TEXTS`` texts, rarest first.
+
+    They only set the order in which runs are looked at. Any order finds the same links;
+    a good one compares fewer texts.
+    """
+    every = max(1, texts.count() // COUNTED_TEXTS)
+    counted = written(texts.where(F.pmod(F.xxhash64("row_key"), F.lit(every)) == 0)
+                      .select(F.col("row_key").alias(ROW_KEY)), "counted")
+
+    def runs(batches):
+        for batch in batches:
+            for found, _ in text_word_runs(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["run"])
+
+    top = (only_rows(keyed.select(ROW_KEY, "text"), counted).select("text").mapInArrow(runs, "run bigint")
+           .groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
+           .orderBy(F.desc("n"), "run").limit(COMMON_RUNS).collect())
+    return np.array([r.run for r in reversed(top)], np.int64).view(np.uint64)
+
+
+def rarest_runs(texts: DataFrame, keyed: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The rarest runs of each text, as many as it takes to share one with every near text.
+
+    Of n runs a near text keeps at least ``least`` * n, so it has one of any n - least * n + 1.
+    Columns: run, row_key, n_runs and the run's place in the order from rare to common.
+    """
+    common = common_runs(texts, keyed)
+    ranks = np.argsort(common).astype(np.uint64)
+    common = np.sort(common)
+
+    def rare(batches):
+        for batch in batches:
+            done = 0
+            for runs, start in text_word_runs(batch.column("text")):
+                n = np.diff(start)
+                name = runs >> np.uint64(17)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+                    name |= np.where(common[at] == runs, ranks[at] + np.uint64(1), np.uint64(0)) << np.uint64(47)
+                doc = np.repeat(np.arange(len(n)), n)
+                name = name[np.lexsort((name, doc))]
+                place = np.arange(len(name)) - start[doc]
+                chosen = place <= (n - np.ceil(least * n - 1e-9))[doc]
+                doc, place = doc[chosen], place[chosen]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name[chosen].view(np.int64)), batch.column(ROW_KEY).take(pa.array(doc + done)),
+                     pa.array(n[doc].astype(np.int32)), pa.array(place.astype(np.int32))],
+                    ["run", "row_key", "n_runs", "place"])
+                done += len(n)
+
+    heads = texts.select(F.col("row_key").alias(ROW_KEY))
+    return likely_rows(keyed.select(ROW_KEY, "text"), heads).mapInArrow(
+        rare, "run bigint, row_key string, n_runs int, place int")
+
+
+def pairs_between(texts: DataFrame, keyed: DataFrame, linked: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """All pairs (a, b) of texts in different components that may be near.
+
+    In the order of their runs, two near texts have enough runs left at the first that they
+    share. Pairs within a component are never listed.
+    """
+    rare = written(rarest_runs(texts, keyed, least), "rare-runs")
+    recurring = written(rare.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "recurring")
+    shared = rare.join(recurring, "run").join(texts.select("row_key"), "row_key", "left_semi")
+    shared = written(in_components(shared, linked).drop("linked"), "shared-runs")
+    parts = written(shared.groupBy("run", "component").agg(F.count("*").alias("n")), "run-components")
+    mixed = parts.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+    parts = written(parts.select("run", "component").join(mixed, "run"), "mixed-runs")
+    across = (parts.withColumnRenamed("component", "ca").join(parts.withColumnRenamed("component", "cb"), "run")
+              .where("ca < cb"))
+    side = lambda s: shared.select("run", *(F.col(c).alias(n + s) for c, n in (
+        ("component", "c"), ("row_key", "key_"), ("n_runs", "n"), ("place", "p"))))
+    need = F.lit(least / (1 + least)) * (F.col("na") + F.col("nb")) - 1e-6
+    return (across.join(side("a"), ["run", "ca"]).join(side("b"), ["run", "cb"])
+            .where(F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= need)
+            .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
+
+
 def linked_texts(texts: DataFrame, keyed: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Components (node, component) of the texts that agree in a sketch and are near.
+    """Components (node, component) of all texts that are near another one.
+
+    Those found by sketches come first; then every pair between them that may be near is
+    compared, so that no link between two components is left out.
+    """
+    linked = linked_by_sketches(texts, keyed, least)
+    pairs = written(pairs_between(texts, keyed, linked, least), "pairs-between")
+    words = written(word_arrays(keyed, pairs.select(F.explode(F.array("a", "b")).alias("row_key"))), "pair-texts")
+    near = written(verified(pairs, words, least), "links-between")
+    if near.isEmpty():
+        return linked
+    return written(components(near.unionByName(
+        linked.select(F.col("node").alias("a"), F.col("component").alias("b")))), "linked")
+
+
+def linked_by_sketches(texts: DataFrame, keyed: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Components (node, component) of texts that agree in a sketch and are near.
 
     A member is compared with its bucket's leader only, so the work grows with the members of
     a bucket, not with their pairs. Members that stay apart from the leader go on under a

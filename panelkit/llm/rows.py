@@ -58,11 +58,14 @@ def _possible(keyed: DataFrame, keys: DataFrame) -> DataFrame:
             .drop("__part", "__place", "__bits"))
 
 
+def likely_rows(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is in ``chosen``, and maybe some others; shuffles no row."""
+    return _possible(keyed, chosen.select(ROW_KEY)).where("__possible").drop("__possible")
+
+
 def only_rows(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``keyed`` whose key is in ``chosen``."""
-    chosen = chosen.select(ROW_KEY)
-    return (_possible(keyed, chosen).where("__possible").drop("__possible")
-            .join(chosen, ROW_KEY, "left_semi"))
+    return likely_rows(keyed, chosen).join(chosen.select(ROW_KEY), ROW_KEY, "left_semi")
 
 
 def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -93,6 +93,25 @@ def test_near_duplicates_equal_a_search_of_all_pairs(table):
     assert got == want
 
 
+@pytest.mark.parametrize("size", [24, 60])
+def test_near_duplicates_lose_no_link_at_the_threshold(table, size):
+    """Chains of texts, each just near enough to the next, that sketches alone leave in pieces."""
+    rows = []
+    for chain in range(60):
+        words = prose(size, 5000 + chain)
+        for step in range(6):
+            rows.append((10 * chain + step, " ".join(words)))
+            words = words[size // 12:] + prose(size // 12, 9000 + 10 * chain + step)
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table(rows)).collect()}
+    number = {}
+    texts = [np.array([number.setdefault(w, len(number)) for w in t.split()], np.uint32) for _, t in rows]
+    for i, j in itertools.combinations(range(len(rows)), 2):
+        near = (rows[i][0] // 10 == rows[j][0] // 10
+                and near_duplicates.aligned_similarity(texts[i], texts[j]) >= near_duplicates.SIMILARITY)
+        assert not near or got[rows[i][0]] == got[rows[j][0]]
+        assert got[rows[i][0]] != got[rows[j][0]] or rows[i][0] // 10 == rows[j][0] // 10
+
+
 def test_aligned_similarity_counts_runs_kept_in_order():
     a = np.arange(100, dtype=np.uint32)
     b = np.delete(a, 50)
