@@ -1,10 +1,10 @@
-"""Main text of web pages, by markup where it says enough and by page differencing elsewhere.
+"""Main text of web pages, by page differencing and a check against the markup.
 
-Text inside an article element is the main text, less the menus, forms, adverts and
-comments within it. Where that does not settle a line, the page is compared with the page of
-the nearest URL on its host: both are aligned line by line (longest common subsequence), and
-the lines they share are the site's template, not the page's text. That decides all of a page
-without an article, and parts whose name only hints at a menu or advert.
+Every page is compared with the page of the nearest URL on its host: both are aligned line by
+line (longest common subsequence). The lines they share are the site's template, the others
+the page's own text. The markup then corrects this where it is clear: lines of an article
+element stay although other pages have them too, and menus, forms, adverts and comments go
+although no other page has them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from panelkit.llm.rows import written
 from panelkit.sources.tables import read_table
 
+ROWS_AT_ONCE = 256
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|svg|textarea|title)\b[^>]*+>.*?(?:</\1\b[^>]*+>|\Z)"
@@ -49,22 +49,25 @@ PART_WORDS = set("area articles bar block bottom box btn button buttons containe
                  "section signup site slot stories toggle top unit wrap wrapper".split())
 
 
-def page_lines(source: str) -> tuple[list[str], list[bool]]:
-    """The lines of a page that may be main text, and which of them surely are.
+def page_lines(source: str) -> tuple[list[str], list[bool | None]]:
+    """All lines of a page, and whether the markup shows them to be main text.
 
-    Sure lines stand in an article element, outside any part with a doubtful name.
+    True in an article element, outside any part with a doubtful name; False in a menu or
+    another part that never is main text, and outside the article of a page that has one;
+    None where the markup does not tell.
     """
     # Open elements as (tag, chrome, article, doubtful); these hold for all inside.
     stack: list[tuple[str, bool, bool, bool]] = []
-    inside, outside = [[]], [[]]
+    # Each line's texts in an article, outside one, and in parts that never are main text.
+    inside, outside, dropped = [[]], [[]], [[]]
     doubted: set[int] = set()
     at = 0
 
     def add(text: str) -> None:
         _, chrome, article, doubtful = stack[-1] if stack else ("", False, False, False)
-        if text and not chrome:
-            (inside if article else outside)[-1].append(text)
-            if article and doubtful:
+        if text:
+            (dropped if chrome else inside if article else outside)[-1].append(text)
+            if article and doubtful and not chrome:
                 doubted.add(len(inside) - 1)
 
     for m in _MARKUP.finditer(source):
@@ -73,8 +76,8 @@ def page_lines(source: str) -> tuple[list[str], list[bool]]:
         tag = (m[3] or "").lower()
         if not tag or tag not in INLINE:
             if tag or m[1]:
-                inside.append([])
-                outside.append([])
+                for part in (inside, outside, dropped):
+                    part.append([])
         if not tag:
             continue
         if m[2]:
@@ -96,15 +99,23 @@ def page_lines(source: str) -> tuple[list[str], list[bool]]:
         if not m[4].endswith("/") and (tag not in OPEN_ENDED and tag not in INLINE or hidden and tag not in OPEN_ENDED):
             stack.append((tag, chrome or hidden, article or shown, doubtful or bool(hints)))
     add(source[at:])
-    lines = [[" ".join(html.unescape("".join(line)).split()) for line in part] for part in (inside, outside)]
-    found = [(line, i not in doubted) for i, line in enumerate(lines[0]) if line]
-    found = found or [(line, False) for line in lines[1] if line]
-    return [line for line, _ in found], [sure for _, sure in found]
+    parts = [[" ".join(html.unescape("".join(line)).split()) for line in part] for part in (inside, outside, dropped)]
+    other = False if any(parts[0]) else None
+    found = [(line, mark) for i, lines in enumerate(zip(*parts))
+             for line, mark in zip(lines, (None if i in doubted else True, other, False)) if line]
+    return [line for line, _ in found], [mark for _, mark in found]
 
 
 def shared_lines(a: list[str], b: list[str]) -> np.ndarray:
     """Which lines of ``a`` lie on a longest common subsequence with ``b``."""
     shared = np.zeros(len(a), bool)
+    head = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    tail = next((i for i, (x, y) in enumerate(zip(a[head:][::-1], b[head:][::-1])) if x != y),
+                min(len(a), len(b)) - head)
+    if head or tail:
+        shared[:head] = shared[len(a) - tail:] = True
+        shared[head:len(a) - tail] = shared_lines(a[head:len(a) - tail], b[head:len(b) - tail])
+        return shared
     both = set(a) & set(b)
     places = [i for i, line in enumerate(a) if line in both]
     names = {line: i for i, line in enumerate(both)}
@@ -131,26 +142,11 @@ def shared_lines(a: list[str], b: list[str]) -> np.ndarray:
     return shared
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, the lines of each page and which of them are surely its text."""
-    def parse(batches):
-        for batch in batches:
-            found = [page_lines(source or "") for source in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"),
-                 pa.array([f[0] for f in found], pa.list_(pa.string())),
-                 pa.array([f[1] for f in found], pa.list_(pa.bool_()))], ["page_id", "url", "lines", "sure"])
-
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url", "html").mapInArrow(
-        parse, f"page_id {kind}, url string, lines array<string>, sure array<boolean>")
-
-
 def _differences(rows: Iterator[dict]) -> Iterator[dict]:
-    """Drop from each page, in URL order, the lines shared with its nearest neighbour.
+    """Replace the lines of each page, in URL order, by those of its main text.
 
-    Lines that are surely text stay.
-    Neighbours with the same lines are copies of one page and share one neighbour.
+    Lines shared with the nearest neighbour go and the others stay, unless the markup says
+    otherwise. Neighbours with the same lines are copies of one page and share one neighbour.
     """
     def nearness(a: dict | None, b: dict) -> tuple[int, int]:
         if a is None or a["host"] != b["host"]:
@@ -160,14 +156,14 @@ def _differences(rows: Iterator[dict]) -> Iterator[dict]:
         return same, -abs(len(a["path"]) - len(b["path"]))
 
     before, current = None, None
-    for following in chain((list(g) for _, g in groupby(rows, lambda r: (r["host"], r["lines"], r["sure"]))), [None]):
+    for following in chain((list(g) for _, g in groupby(rows, lambda r: (r["host"], r["lines"], r["marks"]))), [None]):
         if current:
             page = current[0]
             near = max((before, following and following[0]), key=lambda other: nearness(other, page))
             lines = page["lines"]
-            if nearness(near, page)[0] >= 0:
-                lines = [line for line, gone, sure in zip(lines, shared_lines(lines, near["lines"]), page["sure"])
-                         if sure or not gone]
+            shared = shared_lines(lines, near["lines"] if nearness(near, page)[0] >= 0 else [])
+            lines = [line for line, gone, mark in zip(lines, shared, page["marks"])
+                     if mark or mark is None and not gone]
             for copy in current:
                 yield copy | {"lines": lines}
             before = page
@@ -182,27 +178,29 @@ def main_texts(pages: DataFrame) -> DataFrame:
     repeated rows give equal texts. Pages are dealt out by ranges of URLs, so a host of
     any size spreads over tasks; the first page of a range has only a later neighbour.
     """
-    parsed = written(parsed_pages(pages), "page-lines")
-    kind = pages.schema["page_id"].dataType.simpleString()
     schema = pa.schema([("page_id", to_arrow_type(pages.schema["page_id"].dataType)),
-                        ("url", pa.string()), ("lines", pa.list_(pa.string()))])
+                        ("url", pa.string()), ("text", pa.string())])
+
+    def parsed(batches):
+        for batch in batches:
+            for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+                for row in batch.slice(i, ROWS_AT_ONCE).to_pylist():
+                    lines, marks = page_lines(row.pop("html") or "")
+                    yield row | {"lines": lines, "marks": marks}
 
     def difference(batches):
-        for row in _differences(chain.from_iterable(b.to_pylist() for b in batches)):
-            yield pa.RecordBatch.from_pylist([{k: row[k] for k in schema.names}], schema)
+        for rows in batched(_differences(parsed(batches)), ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(
+                [{"page_id": r["page_id"], "url": r["url"], "text": " ".join(r["lines"])} for r in rows], schema)
 
     parts = F.split(F.regexp_replace(F.coalesce("url", F.lit("")), r"^\w+://|[?#].*$", ""), "/", 2)
-    # Only these need a neighbour. What they share with other pages is doubtful there too.
-    open_pages = F.array_contains("sure", False)
-    compared = (parsed.where(open_pages)
-                .select("page_id", "url", "lines", "sure", parts[0].alias("host"),
-                        F.coalesce(F.get(parts, F.lit(1)), F.lit("")).alias("path"))
-                .repartitionByRange("host", "path", "page_id")
-                .sortWithinPartitions("host", "path", "page_id")
-                .mapInArrow(difference, f"page_id {kind}, url string, lines array<string>"))
-    text = F.array_join("lines", " ")
-    return (parsed.where(~open_pages).select("page_id", "url", "lines").unionByName(compared)
-            .select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")))
+    kind = pages.schema["page_id"].dataType.simpleString()
+    texts = (pages.select("page_id", "url", "html", parts[0].alias("host"),
+                          F.coalesce(F.get(parts, F.lit(1)), F.lit("")).alias("path"))
+             .repartitionByRange("host", "path", "page_id")
+             .sortWithinPartitions("host", "path", "page_id")
+             .mapInArrow(difference, f"page_id {kind}, url string, text string"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

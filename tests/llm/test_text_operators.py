@@ -282,6 +282,26 @@ def test_page_parts_with_doubtful_names_stay_unless_shared(spark):
     assert pages.main_texts(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_every_page_is_compared_with_its_neighbour(monkeypatch):
+    """Also pages whose markup settles every line; these keep article lines that others share."""
+    page = "<nav>Menu</nav><article><p>Shared start.</p><p>Story {}.</p></article><footer>Imprint {}</footer>"
+    rows = [{"page_id": i, "host": "a.org", "path": f"n/{i}"} for i in range(3)]
+    for i, row in enumerate(rows):
+        row["lines"], row["marks"] = pages.page_lines(page.format(i, i))
+    assert rows[0]["lines"] == ["Menu", "Shared start.", "Story 0.", "Imprint 0"]
+    found, compare = [], pages.shared_lines
+
+    def noted(a, b):
+        shared = compare(a, b)
+        if len(a) == 4:
+            found.append(shared.tolist())
+        return shared
+
+    monkeypatch.setattr(pages, "shared_lines", noted)
+    assert [r["lines"] for r in pages._differences(iter(rows))] == [["Shared start.", f"Story {i}."] for i in range(3)]
+    assert found == [[True, True, False, False]] * 3
+
+
 def test_shared_lines_lie_on_a_longest_common_subsequence():
     assert pages.shared_lines(list("abcxd"), list("zacdb")).tolist() == [True, False, True, False, True]
 
