@@ -49,3 +49,14 @@ def test_twenty_thousand_categories_fit(spark):
     assert model.coefficients[0] == pytest.approx(30, rel=1e-2)
     worst = model.transform(features.transform(rows)).agg(F.max(F.abs(F.col("prediction") - F.col("y")))).first()[0]
     assert worst < 100
+
+
+def test_many_categories_are_solved_exactly(spark):
+    """Categories that nearly explain the shared feature, where small steps take very long."""
+    place, turn = F.col("id") % 5_000, F.floor(F.col("id") / 5_000)
+    rows = spark.range(50_000).select(
+        place.cast("string").alias("place"), (place * 10.0 + turn).alias("a"),
+        (place * 7.0 + (place * 10.0 + turn) * 3 + 40).alias("y"))
+    features = fit_indicators(rows, ["a"], ["place"])
+    model = fit_iterative(features.transform(rows), "y")
+    assert model.coefficients[0] == pytest.approx(3, rel=1e-6)
