@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelkit.llm import (decontamination, exact_duplicates, near_duplicates, packing, pages, pieces,
                           quality, secrets, sharding, toxicity)
 from panelkit.llm.components import components
@@ -112,6 +113,17 @@ def test_near_duplicates_lose_no_link_at_the_threshold(table, size):
         assert got[rows[i][0]] != got[rows[j][0]] or rows[i][0] // 10 == rows[j][0] // 10
 
 
+def test_the_corpus_keeps_one_text_of_each_chain_of_near_copies(spark, table):
+    rows = []
+    for chain in range(60):
+        words = prose(24, 5000 + chain)
+        for step in range(6):
+            rows.append((10 * chain + step, " ".join(words)))
+            words = words[2:] + prose(2, 9000 + 10 * chain + step)
+    left = corpus_pipeline.drop_near_duplicates(spark, table(rows), "unused")
+    assert sorted(r.doc_id for r in left.collect()) == list(range(0, 600, 10))
+
+
 def test_aligned_similarity_counts_runs_kept_in_order():
     a = np.arange(100, dtype=np.uint32)
     b = np.delete(a, 50)
