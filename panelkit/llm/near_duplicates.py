@@ -38,8 +38,8 @@ _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 _PLACE_BITS = np.uint64(32)
 
 
-def word_runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``RUN_WORDS`` words, each labelled with its occurrence.
+def run_hashes(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``RUN_WORDS`` words, each text's first run and each run's text.
 
     A text of one to four words has one run, the whole text.
     """
@@ -53,7 +53,12 @@ def word_runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     for i in range(RUN_WORDS):
         word = np.where(at + i < end, words[np.minimum(at + i, max(len(words) - 1, 0))], np.uint64(i))
         h = h * np.uint64(0x9E3779B97F4A7C15) + word
-    h = mixed(h)
+    return mixed(h), start, doc
+
+
+def word_runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``run_hashes``, each labelled with its occurrence, and each text's first run."""
+    h, start, doc = run_hashes(words, first)
     own = h ^ (doc.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
     order = np.argsort(own, kind="stable")
     ranked = own[order]
@@ -330,8 +335,29 @@ def shared_runs(a: np.ndarray, b: np.ndarray, most_edits: int) -> int:
     return 0
 
 
+def runs_in_order(a: np.ndarray, b: np.ndarray) -> int:
+    """The most runs that two texts share in the same order, whatever lies between them.
+
+    The longest common subsequence of their run hashes. Bit j of ``free`` is set while run j
+    of ``b`` adds nothing to it, so one addition moves all places of ``b`` at once.
+    """
+    places: dict[int, int] = {}
+    for j, run in enumerate(b.tolist()):
+        places[run] = places.get(run, 0) | 1 << j
+    free = every = (1 << len(b)) - 1
+    for run in a.tolist():
+        met = free & places.get(run, 0)
+        if met:
+            free = (free + met | free - met) & every
+    return len(b) - free.bit_count()
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shared runs over all runs of two word sequences, 0 if surely below ``least``."""
+    """Shared runs over all runs of two word sequences, 0 if surely below ``least``.
+
+    The alignment takes the fewest edits, which can break more runs than need be. Where it
+    falls short of ``least``, the runs shared in order are counted exactly.
+    """
     if len(a) < RUN_WORDS or len(b) < RUN_WORDS:
         return float(len(a) == len(b) > 0 and (a == b).all())
     na, nb = len(a) - RUN_WORDS + 1, len(b) - RUN_WORDS + 1
@@ -343,6 +369,9 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     if len(np.intersect1d(runs[:start[1]], runs[start[1]:], assume_unique=True)) < need - 1e-9:
         return 0.0
     shared = shared_runs(a, b, int(na + nb - 2 * need) + RUN_WORDS)
+    if shared < need - 1e-9:
+        plain, start, _ = run_hashes(np.concatenate([a, b]).astype(np.uint64), first)
+        shared = runs_in_order(plain[:start[1]], plain[start[1]:])
     return shared / (na + nb - shared)
 
 

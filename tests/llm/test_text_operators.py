@@ -133,6 +133,30 @@ def test_aligned_similarity_counts_runs_kept_in_order():
     assert near_duplicates.aligned_similarity(a, a[::-1]) == 0
 
 
+def test_aligned_similarity_equals_the_longest_common_order_of_runs():
+    """Few different words, so that the alignment with the fewest edits is often not the best."""
+    rng, near = random.Random(3), 0
+    for _ in range(1500):
+        a = [rng.randrange(20) for _ in range(rng.randint(24, 60))]
+        b = list(a)
+        for _ in range(2):
+            at, cut = rng.randrange(len(b)), rng.randint(1, 3)
+            b = rng.choice([b[:at] + b[at + 1:], b[:at] + [rng.randrange(20)] + b[at:],
+                            b[cut:] + [rng.randrange(20) for _ in range(cut)]])
+        runs_a, runs_b = ([tuple(t[i:i + 5]) for i in range(len(t) - 4)] for t in (a, b))
+        best = [0] * (len(runs_b) + 1)
+        for x in runs_a:
+            row = [0]
+            for j, y in enumerate(runs_b):
+                row.append(best[j] + 1 if x == y else max(best[j + 1], row[j]))
+            best = row
+        want = best[-1] / (len(runs_a) + len(runs_b) - best[-1])
+        got = near_duplicates.aligned_similarity(np.array(a, np.uint32), np.array(b, np.uint32))
+        assert (got >= near_duplicates.SIMILARITY) == (want >= near_duplicates.SIMILARITY)
+        near += want >= near_duplicates.SIMILARITY
+    assert near > 100
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 51), (60, 60)], "a int, b int")
     got = dict(components(edges).collect())
