@@ -9,7 +9,9 @@ A banded alignment measures the share of five-word runs that both texts keep in
 
 Sketches and leaders find most links cheaply, not surely all. An exact search ends the work:
 texts that are near share one of their rarest runs, so every two texts of different groups
-that share such a run, and may be near by their lengths, are aligned as well.
+that share such a run, and may be near by their lengths, are aligned as well. Runs of their
+own come first in that order. So versions of one text that differ too much to be near have
+used up their rarest runs before they come to what they share, and are not paired.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import components
@@ -32,8 +34,9 @@ SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_RUNS = 4
 FIRST_SKETCHES = 2  # sketches whose buckets are compared first; the others then skip what is linked
-COUNTED_TEXTS = 20_000  # texts whose runs are counted to tell common runs from rare ones
-COMMON_RUNS = 1 << 16
+RUN_COUNTERS = 1 << 22  # hashed counters that tell common runs from rare ones
+COUNTER_BLOCKS = 64
+SIZE_STEP = 1.05  # lengths within this ratio share a bucket in the exact search
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 _PLACE_BITS = np.uint64(32)
 
@@ -56,9 +59,8 @@ def run_hashes(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return mixed(h), start, doc
 
 
-def word_runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of ``run_hashes``, each labelled with its occurrence, and each text's first run."""
-    h, start, doc = run_hashes(words, first)
+def labelled_runs(h: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """The run hashes ``h`` of the texts ``doc``, each labelled with its occurrence in its text."""
     own = h ^ (doc.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
     order = np.argsort(own, kind="stable")
     ranked = own[order]
@@ -67,7 +69,13 @@ def word_runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     place = np.arange(len(ranked))
     label = np.empty(len(ranked), np.uint64)
     label[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
-    return mixed(h + label * np.uint64(0xE7037ED1A0B428DB)), start
+    return mixed(h + label * np.uint64(0xE7037ED1A0B428DB))
+
+
+def word_runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled runs of all texts and each text's first run."""
+    h, start, doc = run_hashes(words, first)
+    return labelled_runs(h, doc), start
 
 
 def order_sketches(runs: np.ndarray, start: np.ndarray, sketches: int = SKETCHES) -> np.ndarray:
@@ -172,31 +180,41 @@ def candidate_pairs(members: DataFrame, leaders: DataFrame, least: float = SIMIL
             .distinct())
 
 
-def text_word_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The labelled runs of consecutive texts, as ``word_runs`` gives them."""
+def text_run_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The runs of consecutive texts, as ``run_hashes`` gives them."""
     for data, starts in text_runs(column, WORD_TABLE):
-        yield word_runs(*word_hashes(data, starts))
+        yield run_hashes(*word_hashes(data, starts))
 
 
-def common_runs(texts: DataFrame, keyed: DataFrame) -> np.ndarray:
-    """Up to ``COMMON_RUNS`` runs that recur among about ``COUNTED_TEXTS`` texts, rarest first.
+def run_counts(keyed: DataFrame) -> np.ndarray:
+    """How often the runs of each of ``RUN_COUNTERS`` hash values occur, about.
 
     They only set the order in which runs are looked at. Any order finds the same links;
-    a good one compares fewer texts.
+    a good one compares fewer texts. So a task counts to 255 at most, and all to 65,535.
     """
-    every = max(1, texts.count() // COUNTED_TEXTS)
-    counted = written(texts.where(F.pmod(F.xxhash64("row_key"), F.lit(every)) == 0)
-                      .select(F.col("row_key").alias(ROW_KEY)), "counted")
-
-    def runs(batches):
+    def count(batches):
+        total = np.zeros(RUN_COUNTERS, np.uint32)
         for batch in batches:
-            for found, _ in text_word_runs(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["run"])
+            for runs, _, _ in text_run_hashes(batch.column("text")):
+                np.add.at(total, runs & np.uint64(RUN_COUNTERS - 1), np.uint32(1))
+        blocks = np.minimum(total, 255).astype(np.uint8).reshape(COUNTER_BLOCKS, -1)
+        if total.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(COUNTER_BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())],
+                ["block", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(RUN_COUNTERS // COUNTER_BLOCKS, np.uint64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.uint8)
+        return pa.table({"block": table.column("block")[:1],
+                         "counts": pa.array([np.minimum(total, 65535).astype(np.uint16).tobytes()], pa.binary())})
 
-    top = (only_rows(keyed.select(ROW_KEY, "text"), counted).select("text").mapInArrow(runs, "run bigint")
-           .groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
-           .orderBy(F.desc("n"), "run").limit(COMMON_RUNS).collect())
-    return np.array([r.run for r in reversed(top)], np.int64).view(np.uint64)
+    schema = "block int, counts binary"
+    counts = np.zeros((COUNTER_BLOCKS, RUN_COUNTERS // COUNTER_BLOCKS), np.uint16)
+    for r in keyed.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
+        counts[r.block] = np.frombuffer(r.counts, np.uint16)
+    return counts.ravel()
 
 
 def rarest_runs(texts: DataFrame, keyed: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -205,20 +223,15 @@ def rarest_runs(texts: DataFrame, keyed: DataFrame, least: float = SIMILARITY) -
     Of n runs a near text keeps at least ``least`` * n, so it has one of any n - least * n + 1.
     Columns: run, row_key, n_runs and the run's place in the order from rare to common.
     """
-    common = common_runs(texts, keyed)
-    ranks = np.argsort(common).astype(np.uint64)
-    common = np.sort(common)
+    counts = run_counts(keyed)
 
     def rare(batches):
         for batch in batches:
             done = 0
-            for runs, start in text_word_runs(batch.column("text")):
+            for plain, start, doc in text_run_hashes(batch.column("text")):
                 n = np.diff(start)
-                name = runs >> np.uint64(17)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, runs), len(common) - 1)
-                    name |= np.where(common[at] == runs, ranks[at] + np.uint64(1), np.uint64(0)) << np.uint64(47)
-                doc = np.repeat(np.arange(len(n)), n)
+                often = counts[plain & np.uint64(RUN_COUNTERS - 1)].astype(np.uint64)
+                name = labelled_runs(plain, doc) >> np.uint64(17) | often << np.uint64(47)
                 name = name[np.lexsort((name, doc))]
                 place = np.arange(len(name)) - start[doc]
                 chosen = place <= (n - np.ceil(least * n - 1e-9))[doc]
@@ -234,6 +247,39 @@ def rarest_runs(texts: DataFrame, keyed: DataFrame, least: float = SIMILARITY) -
         rare, "run bigint, row_key string, n_runs int, place int")
 
 
+def longest_partner(least: float) -> Column:
+    """The most runs of a text that can be near and shares its first run at ``place``.
+
+    Of ``n_runs`` runs only those from ``place`` on can be shared.
+    """
+    n = F.col("n_runs")
+    return F.floor((n - F.col("place")) * F.lit((1 + least) / least) - n + 1e-6)
+
+
+def between_components(shared: DataFrame, least: float) -> DataFrame:
+    """The rows of ``shared`` whose run is in another component too, in a text short enough."""
+    met = shared.groupBy("run").agg(F.min("component").alias("one"), F.max("component").alias("other"),
+                                    F.min("n_runs").alias("shortest")).where("one <> other")
+    return (shared.join(met.select("run", "shortest"), "run")
+            .where(longest_partner(least) >= F.col("shortest")).drop("shortest"))
+
+
+def by_size(shared: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``shared`` as the shorter and as the longer text of a pair, with its ``size``.
+
+    ``size`` is the class of the shorter text's length. A row is listed only under sizes at
+    which the two texts can still be near.
+    """
+    size = lambda n: F.floor(F.log(n.cast("double")) / F.log(F.lit(SIZE_STEP)))
+    n, most = F.col("n_runs"), longest_partner(least)
+    fewest = F.ceil(n * F.lit(least) - 1e-6)
+    side = lambda rows, s: rows.select("run", "size", *(F.col(c).alias(to + s) for c, to in (
+        ("component", "c"), ("row_key", "key_"), ("n_runs", "n"), ("place", "p"))))
+    return (side(shared.where(most >= n).withColumn("size", size(n)), "a"),
+            side(shared.where(most >= fewest).withColumn(
+                "size", F.explode(F.sequence(size(fewest), size(F.least(most, n))))), "b"))
+
+
 def pairs_between(texts: DataFrame, keyed: DataFrame, linked: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """All pairs (a, b) of texts in different components that may be near.
 
@@ -244,16 +290,14 @@ def pairs_between(texts: DataFrame, keyed: DataFrame, linked: DataFrame, least:
     recurring = written(rare.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "recurring")
     shared = rare.join(recurring, "run").join(texts.select("row_key"), "row_key", "left_semi")
     shared = written(in_components(shared, linked).drop("linked"), "shared-runs")
-    parts = written(shared.groupBy("run", "component").agg(F.count("*").alias("n")), "run-components")
-    mixed = parts.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    parts = written(parts.select("run", "component").join(mixed, "run"), "mixed-runs")
-    across = (parts.withColumnRenamed("component", "ca").join(parts.withColumnRenamed("component", "cb"), "run")
-              .where("ca < cb"))
-    side = lambda s: shared.select("run", *(F.col(c).alias(n + s) for c, n in (
-        ("component", "c"), ("row_key", "key_"), ("n_runs", "n"), ("place", "p"))))
+    for _ in range(2):  # rows that the first turn leaves out can free others
+        shared = written(between_components(shared, least), "mixed-runs")
+    shorter, longer = by_size(shared, least)
+    across = written(shorter.select("run", "size", "ca").distinct()
+                     .join(longer.select("run", "size", "cb").distinct(), ["run", "size"]).where("ca <> cb"), "across")
     need = F.lit(least / (1 + least)) * (F.col("na") + F.col("nb")) - 1e-6
-    return (across.join(side("a"), ["run", "ca"]).join(side("b"), ["run", "cb"])
-            .where(F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= need)
+    return (across.join(shorter, ["run", "size", "ca"]).join(longer, ["run", "size", "cb"])
+            .where((F.col("na") <= F.col("nb")) & (F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= need))
             .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
 
 

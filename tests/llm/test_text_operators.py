@@ -16,6 +16,7 @@ from panelkit.llm import (decontamination, exact_duplicates, near_duplicates, pa
                           quality, secrets, sharding, toxicity)
 from panelkit.llm.components import components
 from panelkit.llm.labels import held_out
+from panelkit.llm.rows import with_row_key, written
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdeimnorstu", k=RANDOM.randint(2, 9))) for _ in range(900)]
@@ -113,6 +114,21 @@ def test_near_duplicates_lose_no_link_at_the_threshold(table, size):
         assert got[rows[i][0]] != got[rows[j][0]] or rows[i][0] // 10 == rows[j][0] // 10
 
 
+def test_versions_too_different_to_be_near_are_not_paired(spark, table):
+    rows = [(900, " ".join(prose(200, 7000))), (901, " ".join(prose(200, 7000)[2:]))]
+    for i in range(50):
+        words = prose(200, 7100 + i)
+        rows.append((2 * i, " ".join(words)))
+        words[::10] = [f"edit{i}"] * 20
+        rows.append((2 * i + 1, " ".join(words)))
+    keyed = with_row_key(table(rows).select("doc_id", "text"))
+    texts = written(near_duplicates.signatures(keyed), "signatures")
+    unlinked = spark.createDataFrame([], "node string, component string")
+    names = {r.row_key: r.doc_id for r in texts.collect()}
+    pairs = near_duplicates.pairs_between(texts, keyed, unlinked).collect()
+    assert [{names[r.a], names[r.b]} for r in pairs] == [{900, 901}]
+
+
 def test_the_corpus_keeps_one_text_of_each_chain_of_near_copies(spark, table):
     rows = []
     for chain in range(60):
