@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_RUNS = 4
 FIRST_SKETCHES = 2  # sketches whose buckets are compared first; the others then skip what is linked
-RUN_COUNTERS = 1 << 22  # hashed counters that tell common runs from rare ones
+RUN_COUNTERS = 1 << 21  # hashed counters that tell common runs from rare ones
 COUNTER_BLOCKS = 64
 SIZE_STEP = 1.05  # lengths within this ratio share a bucket in the exact search
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -193,15 +193,15 @@ def run_counts(keyed: DataFrame) -> np.ndarray:
     a good one compares fewer texts. So a task counts to 255 at most, and all to 65,535.
     """
     def count(batches):
-        total = np.zeros(RUN_COUNTERS, np.uint32)
+        total = np.zeros(RUN_COUNTERS, np.uint8)
         for batch in batches:
             for runs, _, _ in text_run_hashes(batch.column("text")):
-                np.add.at(total, runs & np.uint64(RUN_COUNTERS - 1), np.uint32(1))
-        blocks = np.minimum(total, 255).astype(np.uint8).reshape(COUNTER_BLOCKS, -1)
+                at, n = np.unique(runs & np.uint64(RUN_COUNTERS - 1), return_counts=True)
+                total[at] = np.minimum(total[at] + n, 255)
         if total.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(COUNTER_BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())],
-                ["block", "counts"])
+            for i, block in enumerate(np.split(total, COUNTER_BLOCKS)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i], pa.int32()), pa.array([block.tobytes()], pa.binary())], ["block", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(RUN_COUNTERS // COUNTER_BLOCKS, np.uint64)
