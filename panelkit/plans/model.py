@@ -343,7 +343,7 @@ def train_and_report(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 # ---------------------------------------------------------------- jobs: lagged target
 
-def _lagged_design(spark: SparkSession, source_dir: str, panel_path: str | None
+def _lagged_design(spark: SparkSession, source_dir: str, panel_path: str | None = None
                    ) -> tuple[Design, object]:
     pre = preprocess_panel(spark, source_dir, panel_path)
     lagged = group_lag(pre, {"zhvi_lag1": TARGET})
