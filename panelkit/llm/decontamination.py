@@ -172,7 +172,7 @@ def _pass(docs: DataFrame, automaton: Broadcast) -> DataFrame:
         search = automaton.value
         for batch in batches:
             rows = []
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            texts = (t.as_py() for t in batch.column("text").cast(pa.binary()))
             before = batch.column(FOUND).to_pylist() if earlier else repeat(None)
             for text, old in zip(texts, before):
                 plain = (text or b"").translate(WORD_TABLE)

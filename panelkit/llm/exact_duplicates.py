@@ -24,7 +24,7 @@ def text_digests(keyed: DataFrame) -> DataFrame:
     """One row per document: key, doc_id, code points, SHA-256 of the text without white space."""
     def digest(batches):
         for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            texts = (t.as_py() for t in batch.column("text").cast(pa.binary()))
             digests = [hashlib.sha256((t or b"").translate(None, WHITE_SPACE)).digest()
                        for t in texts]
             yield pa.RecordBatch.from_arrays(

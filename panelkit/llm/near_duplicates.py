@@ -423,13 +423,14 @@ def word_arrays(keyed: DataFrame, members: DataFrame) -> DataFrame:
     """The texts of ``members`` as arrays of 32-bit word hashes: row_key, words."""
     def encode(batches):
         for batch in batches:
-            words = []
+            done = 0
             for data, starts in text_runs(batch.column("text"), WORD_TABLE):
                 hashes, first = word_hashes(data, starts)
                 short = (hashes >> np.uint64(32)).astype(np.uint32)
-                words += [short[i:j].tobytes() for i, j in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(ROW_KEY), pa.array(words, pa.binary())], [ROW_KEY, "words"])
+                words = [short[i:j].tobytes() for i, j in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(ROW_KEY).slice(done, len(words)), pa.array(words, pa.binary())], [ROW_KEY, "words"])
+                done += len(words)
 
     asked = written(members.select(F.col("row_key").alias(ROW_KEY)).distinct(), "asked")
     return only_rows(keyed.select(ROW_KEY, "text"), asked).mapInArrow(encode, f"{ROW_KEY} string, words binary")

@@ -26,10 +26,12 @@ MODEL = "piece_bpe_32k.model"
 PIECE_IDS = "piece_ids"
 RESTORED = "restored_text"
 LONG_WORD = 48
-SEEN_WORDS = 250_000
+SEEN_WORDS = 125_000
 RUN_BYTES = 2_000_000
+ENCODED_BYTES = 1 << 19  # of text that is encoded at once; the work arrays take many times that
 _UNITS = re.compile(r" *[^ \n]+| +|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_SHIFT = np.uint64(44)  # a hash's upper 20 bits are its slot
 _NONE = np.int32(1 << 30)
 
 
@@ -66,10 +68,9 @@ class PieceTable:
         hashes = np.array([self._hash(p) for p in names], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array([self.id_of[p] for p in names], np.int32)[order]
-        slots, first, held = np.unique(self.hashes >> np.uint64(42), return_index=True, return_counts=True)
-        if held.max() > 2:
-            raise ValueError(f"{model_file}: too many pieces for the look-up table")
-        self.slot = np.full(1 << 22, -1, np.int32)
+        slots, first, held = np.unique(self.hashes >> _SLOT_SHIFT, return_index=True, return_counts=True)
+        self.most_held = int(held.max())
+        self.slot = np.full(1 << 64 - int(_SLOT_SHIFT), -1, np.int32)
         self.slot[slots] = first
 
     @staticmethod
@@ -127,11 +128,12 @@ class PieceTable:
         h = np.zeros((n, size), np.uint64)
         for length in range(1, min(size, self.longest) + 1):
             h = (h[:, :size - length + 1] * _BASE + codes[:, length - 1:]) * _BASE
-            word, start = np.nonzero(self.slot[h >> np.uint64(42)] >= 0)
+            word, start = np.nonzero(self.slot[h >> _SLOT_SHIFT] >= 0)
             asked = h[word, start]
-            at = self.slot[asked >> np.uint64(42)]
-            at += self.hashes[at] < asked  # a slot holds its least hash; the next one follows it
-            real = self.hashes[np.minimum(at, len(self.hashes) - 1)] == asked
+            at = self.slot[asked >> _SLOT_SHIFT]
+            for _ in range(self.most_held - 1):  # a slot holds its least hash; the next ones follow it
+                at = np.minimum(at + (self.hashes[at] < asked), len(self.hashes) - 1)
+            real = self.hashes[at] == asked
             edges[word[real], start[real], length - 1] = self.ids[at[real]]
         return edges
 
@@ -289,7 +291,7 @@ def encoded(docs: DataFrame, table: PieceTable) -> DataFrame:
 
     def encode(batches):
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, ENCODED_BYTES):
                 ids, starts = shared.value.encoder.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(n) for n in names), _lists(ids, starts)], [*names, PIECE_IDS])
@@ -337,7 +339,7 @@ def encoded_and_checked(docs: DataFrame, table: PieceTable) -> DataFrame:
     def check(batches):
         decoder = Decoder(shared.value.bytes_of)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, ENCODED_BYTES):
                 texts = part.column("text").to_pylist()
                 ids, starts = shared.value.encoder.encode(texts)
                 same = [(t or "").encode() == back for t, back in zip(texts, decoder.decode(ids, starts))]

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 RUN_BYTES = 1 << 19
+TEXTS_AT_ONCE = 64
 
 # Words are runs of ASCII letters, digits and non-ASCII characters; A-Z count as a-z.
 WORD_TABLE = bytes(
@@ -27,16 +28,17 @@ def text_runs(column: pa.Array, table: bytes | None = None,
     """Yield ``(bytes, starts)`` for consecutive texts; ``starts`` has one more entry than texts.
 
     Text i of the run lies in ``bytes[starts[i]:starts[i + 1] - 1]``. Null is an empty text.
+    Only a run and a few texts more are copied at a time, however long the column is.
     """
-    texts = pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
     run: list[bytes] = []
     size = 0
-    for text in texts:
-        run.append(text)
-        size += len(text) + 1
-        if size >= limit:
-            yield _joined(run, table)
-            run, size = [], 0
+    for i in range(0, len(column), TEXTS_AT_ONCE):
+        for text in pc.fill_null(column.slice(i, TEXTS_AT_ONCE).cast(pa.large_binary()), b"").to_pylist():
+            run.append(text)
+            size += len(text) + 1
+            if size >= limit:
+                yield _joined(run, table)
+                run, size = [], 0
     if run:
         yield _joined(run, table)
 

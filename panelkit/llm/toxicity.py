@@ -90,7 +90,7 @@ def term_counts(keyed: DataFrame, terms: list[str]) -> DataFrame:
         ids = _TermIds(shared.value)
         for batch in batches:
             found = [Counter(i for own in map(ids.__getitem__, _WORD.findall(text.lower())) if own
-                             for i in own) if text else {} for text in batch.column("text").to_pylist()]
+                             for i in own) if text else {} for text in (t.as_py() for t in batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(ROW_KEY), batch.column("doc_id"),
                  pa.array([list(f) for f in found], pa.list_(pa.int32())),

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import pickle
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from panelkit.llm import (decontamination, exact_duplicates, near_duplicates, pa
 from panelkit.llm.components import components
 from panelkit.llm.labels import held_out
 from panelkit.llm.rows import with_row_key, written
+from panelkit.llm.textbytes import WORD_TABLE, text_runs
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdeimnorstu", k=RANDOM.randint(2, 9))) for _ in range(900)]
@@ -214,6 +219,22 @@ def test_pieces_equal_the_model_and_come_back(table):
     assert sorted(r.piece_ids for r in got) == sorted(model.encode(t or "") for _, t in rows)
 
 
+def test_the_piece_table_takes_little_memory_in_a_worker():
+    assert len(pickle.dumps(pieces.PieceTable(pieces.model_path()), 5)) < 8_000_000
+
+
+def test_long_columns_of_texts_are_copied_in_small_parts():
+    column = pa.array([f"{i} some words " * 100 for i in range(10_000)])
+    tracemalloc.start()
+    try:
+        read = sum(starts[-1] - starts[0] for _, starts in text_runs(column, WORD_TABLE))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert read == pc.sum(pc.binary_length(column)).as_py() + len(column)
+    assert most < column.nbytes / 4
+
+
 def test_packed_sequences_hold_every_id_once(table):
     docs = table([(i, " ".join(prose(20 + 90 * i, i))) for i in range(12)] + ODD[:5])
     model = pieces.PieceTable(pieces.model_path())
