@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.pieces import PieceTable, model_path, text_slices
+from panelkit.llm.pieces import ENCODED_BYTES, PieceTable, model_path, text_slices
 from panelkit.sources.tables import read_table
 
 SEQUENCE = 2048
@@ -91,7 +91,7 @@ def packed_sequences(docs: DataFrame, table: PieceTable, length: int = SEQUENCE)
     def pack(batches):
         encoder, held, size = shared.value.encoder, [], 0
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, ENCODED_BYTES):
                 held.append((part.column("doc_id"), *_marked(*encoder.encode(
                     part.column("text").to_pylist()), shared.value.end_id)))
                 size += len(held[-1][1])

@@ -9,9 +9,9 @@ words it has seen, so that a frequent word costs one look-up.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
-import re
 from functools import cached_property
 
 import numpy as np
@@ -26,12 +26,14 @@ MODEL = "piece_bpe_32k.model"
 PIECE_IDS = "piece_ids"
 RESTORED = "restored_text"
 LONG_WORD = 48
-SEEN_WORDS = 125_000
+SEEN_IDS = 2_000_000  # of the words that an encoder remembers
+HASHED_WORDS = 8192
 RUN_BYTES = 2_000_000
 ENCODED_BYTES = 1 << 19  # of text that is encoded at once; the work arrays take many times that
-_UNITS = re.compile(r" *[^ \n]+| +|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_SHIFT = np.uint64(44)  # a hash's upper 20 bits are its slot
+_WORD_SHIFT = np.uint64(45)  # the same for a word's hash: upper 19 bits
+_POWERS = np.cumprod(np.full(LONG_WORD, _BASE))
 _NONE = np.int32(1 << 30)
 
 
@@ -85,14 +87,13 @@ class PieceTable:
         """One encoder per process, so that tasks share the words it has seen."""
         return Encoder(self)
 
-    def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Piece ids of words of one length, at most ``LONG_WORD``.
+    def segment(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of words of one length, at most ``LONG_WORD``: a row of code points each.
 
         Returns the order in which words finished, their numbers of ids, and all ids.
         """
-        size = len(words[0])
-        codes = np.array(words, f"<U{size}").view(np.uint32).reshape(len(words), size)
-        edges = self._lattice(codes.astype(np.uint64) + np.uint64(1))
+        size = words.shape[1]
+        edges = self._lattice(words + np.uint64(1))
         row = np.arange(len(words))
         bounds = np.tile(np.arange(size + 1), (len(words), 1))
         order, sizes, ids = [], [], []
@@ -109,7 +110,7 @@ class PieceTable:
                 found = edges[row[done][:, None], at[:, :-1], np.diff(at) - 1]
                 strange = (found < 0).any(1)
                 for i in np.flatnonzero(strange):
-                    ids.append(self._with_bytes(found[i], words[row[done][i]], at[i]))
+                    ids.append(self._with_bytes(found[i], _spelled(words[row[done][i]]), at[i]))
                     order.append(row[done][i:i + 1])
                     sizes.append(np.array([len(ids[-1])]))
                 ids.append(found[~strange].ravel())
@@ -177,77 +178,104 @@ class PieceTable:
         return self._with_bytes(ids, word, np.array(bounds))
 
 
-class _Places(dict):
-    """Word to its place in the pool; a new word gets the next place and is noted."""
-
-    def __init__(self):
-        super().__init__({"": 0})
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self[word] = place = len(self)
-        return place
-
-
 class Encoder:
-    """Encodes texts with a piece table and remembers the words it has seen."""
+    """Encodes texts with a piece table and remembers the words it has seen.
+
+    A word is known by a 64-bit hash, whose upper bits are its slot in the store. A new
+    word takes the slot of an older one, so frequent words are seldom missing for long.
+    """
 
     def __init__(self, table: PieceTable):
         self.table = table
         self._forget()
 
     def _forget(self) -> None:
-        self.place = _Places()
-        self.start, self.size = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        self.pool = np.zeros(0, np.int32)
+        self.known = np.zeros(1 << 64 - int(_WORD_SHIFT), np.uint64)
+        self.known[0] = ~np.uint64(0)  # belongs to another slot, so no word is known yet
+        self.start, self.size = np.zeros((2, len(self.known)), np.int32)
+        self.pool, self.used = np.zeros(0, np.int32), 0
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids of the texts, and where each text's ids begin (one more entry)."""
-        if len(self.place) > SEEN_WORDS:
+        if self.used > SEEN_IDS:
             self._forget()
-        units: list[str] = []
-        ends = [0]
-        for text in texts:
-            if text:
-                text = " " + text.replace("▁", " ")
-                units += (_UNITS.findall(text) if "  " in text or " \n" in text or "\0" in text else
-                          text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0"))
-            ends.append(len(units))
-        place = np.fromiter(map(self.place.__getitem__, units), np.int64, len(units))
-        self._learn()
-        size = self.size[place]
-        stop = np.cumsum(size)
-        ids = self.pool[np.repeat(self.start[place] - stop + size, size) + np.arange(size.sum())]
-        return ids, np.concatenate([[0], stop])[ends]
-
-    def _learn(self) -> None:
-        """Segment the words noted as new."""
-        words, self.place.new = self.place.new, []
-        if not words:
-            return
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        marked = [" " + t.replace("▁", " ") if t else "" for t in texts]
+        bounds = np.cumsum([0, *map(len, marked)])
+        codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
+        if not len(codes):
+            return np.zeros(0, np.int32), bounds
+        begins = _word_begins(codes, bounds)
+        lengths = np.diff(begins, append=len(codes))
+        word = _word_hashes(codes, begins, lengths)
+        slot = word >> _WORD_SHIFT
+        start, size = self.start[slot], self.size[slot]
+        missing = np.flatnonzero(self.known[slot] != word)
+        if len(missing):
+            new, first, back = np.unique(word[missing], return_index=True, return_inverse=True)
+            found = self._learn(codes, begins[missing[first]], lengths[missing[first]])
+            slot = new >> _WORD_SHIFT
+            self.known[slot], self.start[slot], self.size[slot] = new, *found
+            start[missing], size[missing] = found[0][back], found[1][back]
+        stop = np.cumsum(size, dtype=np.int64)
+        ids = self.pool[np.repeat(start - stop + size, size) + np.arange(stop[-1])]
+        return ids, np.concatenate([[0], stop])[np.searchsorted(begins, bounds)]
+
+    def _learn(self, codes: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Segment new words; returns where in the pool their ids begin, and how many they are."""
         order, sizes, ids = [], [], []
         for length in np.unique(lengths).tolist():
             group = np.flatnonzero(lengths == length)
             step = max(1, 60_000 // length) if length <= LONG_WORD else 1
             for i in range(0, len(group), step):
-                part = [words[j] for j in group[i:i + step]]
+                part = group[i:i + step]
                 if length > LONG_WORD:
-                    found = self.table.segment_long(part[0])
+                    found = self.table.segment_long(_spelled(codes[begins[part[0]]:][:length]))
                     own, size = np.zeros(1, np.int64), np.array([len(found)])
                 else:
-                    own, size, found = self.table.segment(part)
-                order.append(group[i:i + step][own])
+                    own, size, found = self.table.segment(codes[begins[part, None] + np.arange(length)])
+                order.append(part[own])
                 sizes.append(size)
                 ids.append(found)
-        order, size = np.concatenate(order), np.concatenate(sizes)
-        start = np.empty(len(words), np.int64)
-        start[order] = len(self.pool) + np.cumsum(size) - size
-        own = np.empty(len(words), np.int64)
+        order, size, ids = map(np.concatenate, (order, sizes, ids))
+        start, own = np.empty((2, len(order)), np.int32)
+        start[order] = self.used + np.cumsum(size) - size
         own[order] = size
-        self.start, self.size = np.append(self.start, start), np.append(self.size, own)
-        self.pool = np.concatenate([self.pool, *ids])
+        if self.used + len(ids) > len(self.pool):
+            grown = np.empty(max(SEEN_IDS, 2 * (self.used + len(ids))), np.int32)
+            grown[:self.used] = self.pool[:self.used]
+            self.pool = grown
+        self.pool[self.used:self.used + len(ids)] = ids
+        self.used += len(ids)
+        return start, own
+
+
+def _word_begins(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where words begin: at a text's start, at the first of some blanks, at and behind a line's end."""
+    blank, line = codes == 32, codes == 10
+    begins = blank | line
+    begins[1:] &= ~blank[:-1] | line[1:]
+    begins[1:] |= line[:-1]
+    begins[bounds[:-1][bounds[1:] > bounds[:-1]]] = True
+    return np.flatnonzero(begins)
+
+
+def _word_hashes(codes: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words, made from some thousand words at a time to keep the arrays small."""
+    hashes = np.empty(len(begins), np.uint64)
+    for i in range(0, len(begins), HASHED_WORDS):
+        begin, length = begins[i:i + HASHED_WORDS], lengths[i:i + HASHED_WORDS]
+        part = codes[begin[0]:begin[-1] + length[-1]]
+        place = np.arange(begin[0], begin[0] + len(part)) - np.repeat(begin, length)
+        hashes[i:i + HASHED_WORDS] = np.add.reduceat(
+            (part + np.uint64(1)) * _POWERS.take(place, mode="clip"), begin - begin[0])
+    for i in np.flatnonzero(lengths > LONG_WORD):
+        text = codes[begins[i]:begins[i] + lengths[i]].tobytes()
+        hashes[i] = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little")
+    return hashes
+
+
+def _spelled(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le")
 
 
 def model_path(folder: str | None = None) -> str:

@@ -223,6 +223,20 @@ def test_the_piece_table_takes_little_memory_in_a_worker():
     assert len(pickle.dumps(pieces.PieceTable(pieces.model_path()), 5)) < 8_000_000
 
 
+def test_an_encoder_remembers_most_words_of_a_large_vocabulary(monkeypatch):
+    segmented = []
+    segment = pieces.PieceTable.segment
+    monkeypatch.setattr(pieces.PieceTable, "segment",
+                        lambda self, words: segmented.append(len(words)) or segment(self, words))
+    encoder = pieces.PieceTable(pieces.model_path()).encoder
+    texts = [" ".join(f"{i:x}" for i in range(j, j + 50_000)) for j in range(0, 150_000, 50_000)]
+    first = [encoder.encode([t])[0].tolist() for t in texts]
+    learnt = sum(segmented)
+    segmented.clear()
+    assert [encoder.encode([t])[0].tolist() for t in texts] == first
+    assert sum(segmented) < learnt / 3
+
+
 def test_long_columns_of_texts_are_copied_in_small_parts():
     column = pa.array([f"{i} some words " * 100 for i in range(10_000)])
     tracemalloc.start()
