@@ -63,16 +63,23 @@ class _Classes(dict):
 
 
 _SPLIT = regex.compile(PRE_TOKENS)
+_BLANKS_END = regex.compile(r"(?<=\s)(?=\S)")
 _CLASSES = _Classes()
 
 
 def _boundaries(text: str, start: int, end: int) -> set[int]:
-    """Ends of the pre-tokens of ``text[start:end]`` that the text after ``end`` can't change."""
+    """Ends of the pre-tokens of ``text[start:end]`` that the text after ``end`` can't change.
+
+    Leaves out where white space meets other characters: the last of several blanks is a
+    pre-token of its own only while the next character is in sight.
+    """
     ends = set()
-    for match in _SPLIT.finditer(text[start:end].translate(_CLASSES)):
+    seen = text[start:end].translate(_CLASSES)
+    for match in _SPLIT.finditer(seen):
         if end < len(text) and max(match.end(), match.start() + LOOK_AHEAD) >= end - start:
             break
-        ends.add(start + match.end())
+        if not _BLANKS_END.match(seen, match.end()):
+            ends.add(start + match.end())
     return ends
 
 

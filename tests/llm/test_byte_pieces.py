@@ -26,6 +26,11 @@ def test_chunks_encode_like_the_whole_text(encoding, text, size, overlap):
     assert [i for p in parts for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+def test_no_chunk_ends_behind_several_blanks(encoding):
+    parts = byte_pieces.chunks_of("11 \u20031", 1, 4)
+    assert [i for p in parts for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary("11 \u20031")
+
+
 def test_texts_come_back_and_ids_equal_the_library(table, encoding):
     rows = [(1, None), (2, ""), (3, "a" * 3000), (4, " \n\n  " * 200), (5, "it's <|endoftext|> héé 🙂 " * 90),
             (6, "same"), (6, "same"), (None, "no id"), (8, "\u0000﻿ x")]
